@@ -56,11 +56,15 @@ def word_length_histogram(lines: DataFrame, line_col: str = "line") -> DataFrame
 
 
 def bigram_count(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adjacent token pairs within each line, after empty pieces are dropped."""
-    toks = tokens(line_col)
-    pairs = F.transform(F.slice(toks, 2, F.greatest(F.size(toks) - 1, F.lit(0))),
-                        lambda x, i: F.struct(toks[i].alias("first"), x.alias("second")))
-    return (lines.select(F.explode(pairs).alias("p")).select("p.first", "p.second")
+    """Adjacent token pairs within each line, after empty pieces are dropped.
+
+    The token array is computed once in its own projection and paired with
+    its own shift by ``arrays_zip``, so a long line costs linear time.
+    """
+    toks = lines.select(tokens(line_col).alias("t")).where(F.size("t") > 1)
+    n = F.size("t") - 1
+    pairs = F.arrays_zip(F.slice("t", F.lit(1), n).alias("first"), F.slice("t", F.lit(2), n).alias("second"))
+    return (toks.select(F.explode(pairs).alias("p")).select("p.first", "p.second")
             .groupBy("first", "second").agg(F.count(F.lit(1)).alias("count")))
 
 
