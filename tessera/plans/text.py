@@ -225,3 +225,23 @@ SELECT a.word AS word_a, b.word AS word_b, count(*) AS n_lines
 FROM u a JOIN u b ON a.rid = b.rid AND a.word < b.word
 GROUP BY a.word, b.word
 """
+
+
+def file_similarity(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Pairs of files whose token-count vectors have cosine similarity of at least 0.8."""
+    from tessera.operators.similarity import similar_pairs
+    return similar_pairs(T.word_count(_lines(spark, tables_dir).select("path", "line"), by=["path"]), threshold)
+
+
+FILE_SIMILARITY_SQL = """
+WITH c AS (
+  SELECT path, word, count(*) AS n
+  FROM (SELECT path, unnest(string_split(line, ' ')) AS word FROM corpus_lines)
+  WHERE word <> '' GROUP BY path, word),
+s AS (SELECT path, sum(n * n) AS sq FROM c GROUP BY path),
+d AS (SELECT a.path AS path_a, b.path AS path_b, sum(a.n * b.n) AS dot
+      FROM c a JOIN c b ON a.word = b.word AND a.path < b.path GROUP BY 1, 2)
+SELECT path_a, path_b, dot / (sqrt(sa.sq) * sqrt(sb.sq)) AS similarity
+FROM d JOIN s sa ON sa.path = d.path_a JOIN s sb ON sb.path = d.path_b
+WHERE dot / (sqrt(sa.sq) * sqrt(sb.sq)) >= 0.8
+"""

@@ -85,3 +85,29 @@ def test_inverted_index_consistent(spark, sf001):
     assert joined.where(F.size("paths") != F.col("n_files")).count() == 0
     assert joined.count() == df.count()
     assert idx.where(F.col("paths") != F.array_sort(F.array_distinct("paths"))).count() == 0
+
+
+def test_file_similarity_matches_brute_force(spark, sf001):
+    assert_same_rows(plans.file_similarity(spark, sf001), sf001, plans.FILE_SIMILARITY_SQL)
+
+
+def test_similarity_prefix_filter_small(spark):
+    from tessera.operators.similarity import similar_pairs
+    import itertools
+    import math
+    # Made-up documents: near copies, a copy with one extra word, and unrelated ones.
+    docs = {"d1": "a b c d a", "d2": "a b c d a", "d3": "a b c d a z", "d4": "x y z",
+            "d5": "a", "d6": "b b b b c", "d7": ""}
+    rows = [(p, w, n) for p, text in docs.items()
+            for w, n in __import__("collections").Counter(text.split()).items()]
+    df = spark.createDataFrame(rows, "path string, word string, count long")
+    for t in (0.5, 0.8, 0.95):
+        got = {(r.path_a, r.path_b) for r in similar_pairs(df, t).collect()}
+        vecs = {p: __import__("collections").Counter(x.split()) for p, x in docs.items() if x}
+        want = set()
+        for a, b in itertools.combinations(sorted(vecs), 2):
+            dot = sum(vecs[a][w] * vecs[b][w] for w in vecs[a])
+            if dot / (math.sqrt(sum(v * v for v in vecs[a].values())) *
+                      math.sqrt(sum(v * v for v in vecs[b].values()))) >= t:
+                want.add((a, b))
+        assert got == want
