@@ -169,7 +169,8 @@ def pagerank_until_converged(edges: DataFrame, tol: float = 1e-6, max_steps: int
 
 # -- damped and personalised rank ----------------------------------------------
 
-def _damped(edges: DataFrame, damping: float, tol: float, max_iter: int, seed: str | None) -> DataFrame:
+def _damped(edges: DataFrame, damping: float, tol: float, max_iter: int, seed: str | None,
+            initial: DataFrame | None = None) -> DataFrame:
     spark = edges.sparkSession
     shares = _prepared_shares(edges)
     sources = edges.select(F.col("src").alias("node")).distinct().withColumn("has_out", F.lit(True))
@@ -180,7 +181,13 @@ def _damped(edges: DataFrame, damping: float, tol: float, max_iter: int, seed: s
     if n == 0:
         shares.unpersist()
         return spark.createDataFrame([], "node string, rank double")
-    if seed is None:
+    if seed is None and initial is not None:
+        start = (all_nodes.join(initial.select("node", F.col("rank").alias("r0")), "node", "left")
+                 .select("node", "has_out", F.coalesce("r0", F.lit(1.0 / n)).alias("rank")))
+        total = start.agg(F.sum("rank")).first()[0]
+        ranks = start.select("node", "has_out", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()
+        teleport = F.lit((1.0 - damping) / n)
+    elif seed is None:
         ranks = all_nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
         teleport = F.lit((1.0 - damping) / n)
     else:
@@ -211,9 +218,13 @@ def _damped(edges: DataFrame, damping: float, tol: float, max_iter: int, seed: s
 
 
 def pagerank_damped(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-                    max_iter: int = 1000) -> DataFrame:
-    """Damped PageRank over all nodes; dead-end rank is spread evenly; ranks sum to 1."""
-    return _damped(edges, damping, tol, max_iter, None)
+                    max_iter: int = 1000, initial: DataFrame | None = None) -> DataFrame:
+    """Damped PageRank over all nodes; dead-end rank is spread evenly; ranks sum to 1.
+
+    ``initial`` (``node, rank``) warm-starts the iteration, for instance from
+    the ranks of a slightly smaller graph; new nodes start at 1/N.
+    """
+    return _damped(edges, damping, tol, max_iter, None, initial)
 
 
 def personalized_pagerank(edges: DataFrame, seed: str, damping: float = 0.85, tol: float = 1e-12,
