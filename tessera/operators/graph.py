@@ -9,7 +9,7 @@ a partial aggregate before the shuffle, and cut the lineage with
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tessera.functions.edges import host_of
 from tessera.operators.relational import row_index
@@ -311,3 +311,53 @@ def reachable_within_hops(edges: DataFrame, start: str, max_hops: int = 3) -> Da
         frontier = nxt
     links.unpersist()
     return seen
+
+
+def pagerank_monte_carlo(edges: DataFrame, walks_per_node: int = 32, damping: float = 0.85,
+                         seed: int = 17) -> DataFrame:
+    """Damped PageRank estimated from simulated random surfers: ``node, rank_est``.
+
+    ``walks_per_node`` surfers start at every node.  At each step a surfer
+    stops with probability 1 - damping; otherwise it follows a uniformly
+    chosen out-edge (repeats count), or jumps to a uniformly chosen node from
+    a dead end.  A node's estimate is its share of all visits.  Surfers are
+    rows, so the walk is spread over the cluster; every step's surfers are
+    checkpointed, which also pins their random choices if a task is re-run.
+    """
+    spark = edges.sparkSession
+    ids = node_index(edges).checkpoint()
+    n = ids.count()
+    if n == 0:
+        return spark.createDataFrame([], "node string, rank_est double")
+    src_ids = ids.select(F.col("node").alias("src"), F.col("idx").alias("s"))
+    dst_ids = ids.select(F.col("node").alias("dst"), F.col("idx").alias("d"))
+    numbered = edges.join(src_ids, "src").join(dst_ids, "dst").select("s", "d")
+    slot = Window.partitionBy("s").orderBy("d")
+    out = (numbered.withColumn("k", F.row_number().over(slot) - 1)
+           .persist(StorageLevel.MEMORY_AND_DISK))
+    degree = out.groupBy("s").agg(F.count(F.lit(1)).alias("deg")).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    surfers = spark.range(n * walks_per_node).select(
+        F.col("id").alias("w"), F.pmod(F.col("id"), F.lit(n)).alias("at")).checkpoint()
+    visits = [surfers.groupBy("at").agg(F.count(F.lit(1)).alias("v")).checkpoint()]
+    step = 0
+    while surfers.limit(1).count() > 0:
+        step += 1
+        moving = (surfers.where(F.rand(seed * 7919 + 2 * step) < F.lit(damping))
+                  .join(degree, surfers["at"] == degree["s"], "left")
+                  .select("w", "at", "deg", F.rand(seed * 7919 + 2 * step + 1).alias("u"))
+                  .withColumn("k", F.floor(F.col("u") * F.col("deg")).cast("long")))
+        stepped = moving.join(out, (moving["at"] == out["s"]) & (moving["k"] == out["k"]), "left")
+        surfers = (stepped.select("w", F.coalesce(F.col("d"), F.floor(F.col("u") * F.lit(n)).cast("long"))
+                                  .alias("at"))
+                   .repartition(parts).checkpoint())
+        visits.append(surfers.groupBy("at").agg(F.count(F.lit(1)).alias("v")).checkpoint())
+    out.unpersist()
+    degree.unpersist()
+    all_visits = visits[0]
+    for v in visits[1:]:
+        all_visits = all_visits.unionByName(v)
+    per_node = all_visits.groupBy("at").agg(F.sum("v").alias("v"))
+    total = per_node.agg(F.sum("v").alias("total"))
+    return (ids.join(per_node, ids["idx"] == per_node["at"], "left").crossJoin(F.broadcast(total))
+            .select("node", (F.coalesce("v", F.lit(0)) / F.col("total")).alias("rank_est")))

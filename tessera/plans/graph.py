@@ -274,3 +274,8 @@ SELECT path, CAST(regexp_extract(path, '(^|/)(\\d{4}-\\d{2}-\\d{2})(/|$)', 2) AS
        (epoch_us(min(arrived_at)) - epoch_us(CAST(regexp_extract(path, '(^|/)(\\d{4}-\\d{2}-\\d{2})(/|$)', 2) AS TIMESTAMP))) / 3600000000.0 AS delay_hours
 FROM edge_lines GROUP BY path
 """
+
+
+def pagerank_monte_carlo(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damped PageRank estimated by simulating random surfers (32 per node)."""
+    return G.pagerank_monte_carlo(edges(spark, tables_dir))

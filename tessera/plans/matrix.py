@@ -364,3 +364,13 @@ x AS (SELECT range AS idx,
       FROM n, range(n.n))
 SELECT m.i AS idx, CAST(sum(m.v * x.v) AS BIGINT) AS v FROM m JOIN x ON m.j = x.idx GROUP BY m.i
 """
+
+
+def matrix_factorization(spark: SparkSession, tables_dir: str, rank: int = 10, iterations: int = 15,
+                         reg: float = 0.05, seed: int = 7) -> DataFrame:
+    """Low-rank factors of the current cells of a, fitted by alternating least squares.
+
+    Returns every current cell with the factors' estimate: ``i, j, v, estimate``.
+    """
+    from tessera.operators.factorize import factorize
+    return factorize(_matrix(spark, tables_dir, "a"), rank, iterations, reg, seed)

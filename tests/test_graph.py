@@ -156,3 +156,16 @@ def test_components_against_union_find(spark, sf001):
 def test_until_converged_stops(spark):
     got = G.pagerank_until_converged(edge_df(spark, SAMPLE), tol=1e-6).collect()
     assert len({r.steps for r in got}) == 1 and 1 <= got[0].steps <= 100
+
+
+def test_monte_carlo_close_to_exact(spark, sf0001):
+    e = plans.edges(spark, sf0001)
+    exact = ranks_of(G.pagerank_damped(e))
+    est = {r.node: r.rank_est for r in G.pagerank_monte_carlo(e).collect()}
+    n = len(exact)
+    assert set(est) == set(exact)
+    for node, r in exact.items():
+        if r >= 10 / n:
+            assert abs(est[node] - r) <= 0.1 * r
+        else:
+            assert abs(est[node] - r) <= 10 / n

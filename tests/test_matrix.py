@@ -108,3 +108,15 @@ def test_dense_rows_and_vector_validation_totals(spark, sf001):
     assert plans.dense_rows_validation(spark, sf001).agg(F.sum("n_rows")).first()[0] == n
     bad = plans.vector_entries_validation(spark, sf001)
     assert bad.groupBy("vector", "idx").count().where("count > 1").count() == 0
+
+
+def test_factorization_fits_low_rank(spark):
+    # Made-up rank-2 matrix of integers.
+    u = np.array([[1, 2], [2, 1], [0, 3], [3, 0], [1, 1], [2, 2]])
+    v = np.array([[1, 0, 2, 1], [0, 1, 1, 2]])
+    full = u @ v
+    rows = [(int(i), int(j), int(full[i, j])) for i in range(6) for j in range(4)]
+    from tessera.operators.factorize import factorize
+    got = factorize(spark.createDataFrame(rows, "i long, j long, v long"), rank=4, iterations=30, reg=0.001)
+    err = [abs(r.estimate - r.v) for r in got.collect()]
+    assert len(err) == 24 and max(err) < 0.25
