@@ -263,6 +263,18 @@ def random_matrix(spark, rows: int, cols: int, high: int = 5, seed: int = 123, t
             .select("i", "j", md5_uniform(seed, tag, "i", "j", high=high).alias("v")))
 
 
+def random_matvec(spark, n: int, high: int = 5, seed: int = 123) -> DataFrame:
+    """``M V`` for the seeded random ``n x n`` matrix and ``n``-vector, without materialising V.
+
+    ``V[j]`` is a pure function of ``j``, so each cell computes its own
+    vector entry and no join is needed; the only shuffle is the partially
+    aggregated sum per row.
+    """
+    cells = random_matrix(spark, n, n, high, seed, "M")
+    x = md5_uniform(seed, "V", "j", high=high)
+    return cells.groupBy(F.col("i").alias("idx")).agg(F.sum(F.col("v") * x).alias("v"))
+
+
 def random_vector(spark, n: int, high: int = 5, seed: int = 123, tag: str = "V") -> DataFrame:
     return spark.range(n).select(F.col("id").alias("idx")).select(
         "idx", md5_uniform(seed, tag, "idx", high=high).alias("v"))

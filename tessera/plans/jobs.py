@@ -13,7 +13,7 @@ from tessera.functions.text import pair_line
 from tessera.operators import graph as G
 from tessera.operators import quality as Q
 from tessera.operators import text as T
-from tessera.operators.linalg import current_cells, random_matrix, random_vector, matvec
+from tessera.operators.linalg import current_cells, random_matvec
 from tessera.operators.relational import repartition_rows
 from tessera.plans import graph as graph_plans
 from tessera.plans import matrix as matrix_plans
@@ -97,8 +97,7 @@ def run_matvec_random(spark: SparkSession, n: int, output_path: str, high: int =
                       seed: int = 123) -> DataFrame:
     """M times V for a seeded random N x N matrix, saved as Parquet."""
     require_new(spark, output_path)
-    result = matvec(random_matrix(spark, n, n, high, seed), random_vector(spark, n, high, seed),
-                    skew_safe=False)
+    result = random_matvec(spark, n, high, seed)
     write_table(result, output_path)
     return result
 

@@ -349,9 +349,7 @@ def matvec_random_job(spark: SparkSession, tables_dir: str, n: int | None = None
     """M times V for a seeded random N x N matrix and N-vector (N defaults to x's declared length)."""
     if n is None:
         n, _ = _declared(spark, tables_dir, "x")
-    m = L.random_matrix(spark, n, n, high, seed)
-    v = L.random_vector(spark, n, high, seed)
-    return L.matvec(m, v, skew_safe=False)
+    return L.random_matvec(spark, n, high, seed)
 
 
 MATVEC_RANDOM_SQL = """
