@@ -13,8 +13,12 @@ import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F, types as T
 
+# Ship this module's code with the UDF, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # JVM pre-split: characters that are white space to Python's str.split() and
 # that NFKC maps to white space.  Pieces are split again in Python, so this
 # set only has to be a subset of Python's white space.
