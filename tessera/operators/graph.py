@@ -194,24 +194,27 @@ def _damped(edges: DataFrame, damping: float, tol: float, max_iter: int, seed: s
         ranks = all_nodes.select("node", "has_out", F.when(F.col("node") == seed, F.lit(1.0))
                                  .otherwise(F.lit(0.0)).alias("rank")).checkpoint()
         teleport = F.when(F.col("node") == seed, F.lit(1.0 - damping)).otherwise(F.lit(0.0))
-    dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_iter):
+    check_every = 5
+    for it in range(1, max_iter + 1):
         contrib = rank_step(shares, ranks.select("node", "rank")).withColumnRenamed("rank", "c")
+        # Rank held by dead ends, as a one-row aggregate joined into the plan (no driver round trip).
+        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dead"))
         if seed is None:
-            spread = F.lit(dangling / n)
+            spread = F.col("dead") / F.lit(n)
         else:
-            spread = F.when(F.col("node") == seed, F.lit(dangling)).otherwise(F.lit(0.0))
-        new = (all_nodes.join(contrib, "node", "left")
+            spread = F.when(F.col("node") == seed, F.col("dead")).otherwise(F.lit(0.0))
+        new = (all_nodes.join(contrib, "node", "left").crossJoin(F.broadcast(dangling))
                .select("node", "has_out",
                        (teleport + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + spread)).alias("rank"))
                .checkpoint())
-        stats = (new.alias("n").join(ranks.alias("o"), "node")
-                 .agg(F.sum(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("diff"),
-                      F.sum(F.when(~F.col("n.has_out"), F.col("n.rank"))).alias("dangling"))
-                 .first())
-        ranks, dangling = new, stats["dangling"] or 0.0
-        if (stats["diff"] or 0.0) <= tol:
-            break
+        if it % check_every == 0 or it == max_iter:
+            diff = (new.alias("n").join(ranks.alias("o"), "node")
+                    .agg(F.sum(F.abs(F.col("n.rank") - F.col("o.rank")))).first()[0] or 0.0)
+            ranks = new
+            if diff <= tol:
+                break
+        else:
+            ranks = new
     shares.unpersist()
     out = ranks.select("node", "rank")
     return out.where(F.col("rank") > 0) if seed is not None else out
