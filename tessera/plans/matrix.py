@@ -270,11 +270,14 @@ def rejected_dense_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def matvec_small_vector_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """d times w: w (64 entries, the declared width) is one broadcast row; no shuffle of d."""
+    """d times w: w (64 entries, the declared width) is one broadcast row; no shuffle of d.
+
+    Copies of a row are identical, so their products are too: repeats are
+    removed after the dot products, and only ``(idx, v)`` pairs are shuffled.
+    """
     _, dense, w_row, width = _small_vector_inputs(spark, tables_dir)
-    accepted = (dense.where(F.col("vals").isNotNull() & (F.size("vals") == width))
-                .dropDuplicates(["i"]).select("i", "vals"))
-    return L.matvec_dense(accepted, w_row)
+    accepted = dense.where(F.col("vals").isNotNull() & (F.size("vals") == width)).select("i", "vals")
+    return L.matvec_dense(accepted, w_row).dropDuplicates(["idx"])
 
 
 MATVEC_SMALL_VECTOR_SQL = f"""WITH {CURRENT_CTE},
