@@ -120,3 +120,33 @@ def test_corpus_table_upsert_by_path(spark, tmp_out, sf001):
     from tessera.plans.corpus import corpus_latest_versions
     want = corpus_latest_versions(spark, sf001)
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
+
+
+def test_quarantines_hold_exactly_the_bad_rows(spark, tmp_out, sf001):
+    from tessera.plans import corpus as corpus_plans, graph as graph_plans
+    q = os.path.join(tmp_out, "edge_q")
+    counts = {r.status: r.n_rows for r in jobs.run_edge_line_validation(spark, sf001, q).collect()}
+    assert spark.read.parquet(q).count() == sum(n for s, n in counts.items() if s != "ok")
+
+    q = os.path.join(tmp_out, "dense_q")
+    counts = {r.status: r.n_rows for r in jobs.run_dense_rows_validation(spark, sf001, q).collect()}
+    assert spark.read.parquet(q).agg(F.sum("n_rows")).first()[0] == sum(
+        n for s, n in counts.items() if s != "ok")
+
+    q = os.path.join(tmp_out, "cells_q")
+    rows = jobs.run_matrix_cells_validation(spark, sf001, q).collect()
+    assert spark.read.parquet(q).agg(F.sum("n_rows")).first()[0] == sum(
+        r.n_rows for r in rows if r.status != "ok")
+
+    clean, q = os.path.join(tmp_out, "clean"), os.path.join(tmp_out, "lines_q")
+    status = jobs.run_corpus_line_validation(spark, sf001, clean, q)
+    n_ok = status.where("status = 'ok'").count()
+    assert spark.read.parquet(clean).count() == n_ok
+    assert spark.read.parquet(q).count() == status.count() - n_ok
+    assert sorted(status.collect()) == sorted(corpus_plans.corpus_line_validation(spark, sf001).collect())
+
+    out, q = os.path.join(tmp_out, "edges"), os.path.join(tmp_out, "not_edges")
+    jobs.run_edge_list_parse(spark, sf001, out, q)
+    total = spark.read.parquet(f"{sf001}/edge_lines.parquet").count()
+    assert spark.read.parquet(out).count() + spark.read.parquet(q).count() == total
+    assert spark.read.parquet(out).count() == graph_plans.edge_list_parse(spark, sf001).count()
