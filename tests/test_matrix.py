@@ -120,3 +120,16 @@ def test_factorization_fits_low_rank(spark):
     got = factorize(spark.createDataFrame(rows, "i long, j long, v long"), rank=4, iterations=30, reg=0.001)
     err = [abs(r.estimate - r.v) for r in got.collect()]
     assert len(err) == 24 and max(err) < 0.25
+
+
+def test_power_iteration_keeps_last_vector_when_sum_is_zero(spark):
+    # Nilpotent made-up matrix: C u becomes 0 after two steps.
+    cells = spark.createDataFrame([(0, 1, 1), (1, 2, 1)], "i long, j long, v long")
+    u = np.ones(3)
+    for _ in range(50):
+        w = np.array([[0, 1, 0], [0, 0, 1], [0, 0, 0]]) @ u
+        if w.sum() == 0:
+            break
+        u = w / w.sum()
+    got = {r.idx: r.v for r in L.power_iteration(cells, 3, 50).collect()}
+    assert [got[i] for i in range(3)] == list(u)
