@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from tessera.llm.common import SPACES, settled
+from tessera.llm.common import SPACES, settled, stored
 
 CHUNK = 1 << 20  # filter slots merged together
 
@@ -133,4 +133,4 @@ def exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text another row keeps; columns as they came."""
     gone = exact_copies(docs, id_col, text_col).where("NOT kept").select(F.col("doc_id").alias(id_col))
-    return docs.join(settled(gone), id_col, "left_anti").select(docs.columns)
+    return docs.join(stored(gone, "exact-copies"), id_col, "left_anti").select(docs.columns)

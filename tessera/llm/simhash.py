@@ -19,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from tessera.llm.common import settled
+from tessera.llm.common import settled, stored
 from tessera.llm.components import components
 
 _LANES = np.uint64(0x0101010101010101)
@@ -106,4 +106,4 @@ def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``docs`` with one document of each near-duplicate group, the one with the smallest id."""
     gone = (near_copies(docs, id_col, text_col, words, radius).where("doc_id <> component_id")
             .select(F.col("doc_id").alias(id_col)))
-    return docs.join(settled(gone), id_col, "left_anti").select(docs.columns)
+    return docs.join(stored(gone, "near-copies"), id_col, "left_anti").select(docs.columns)
