@@ -18,8 +18,8 @@ def als_model(cells: DataFrame, rank: int = 10, iterations: int = 15, reg: float
     rows = row_index(cells.select("i").distinct(), ["i"], "r")
     data = (cells.join(rows, "i")
             .select(F.col("r").cast("int").alias("r"), F.col("j").cast("int").alias("c"),
-                    F.col("v").cast("float").alias("v"), "i", "j"))
-    als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="r", itemCol="c", ratingCol="v",
+                    F.col("v").cast("float").alias("rating"), "i", "j", "v"))
+    als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol="r", itemCol="c", ratingCol="rating",
               seed=seed, nonnegative=False, checkpointInterval=5, coldStartStrategy="nan")
     return als.fit(data), data
 
@@ -29,5 +29,5 @@ def factorize(cells: DataFrame, rank: int = 10, iterations: int = 15, reg: float
     """Each stored cell ``i, j, v`` with the factorisation's ``estimate``."""
     model, data = als_model(cells, rank, iterations, reg, seed)
     return (model.transform(data)
-            .select("i", "j", F.col("v").cast("long").alias("v"),
+            .select("i", "j", "v",
                     F.col("prediction").cast("double").alias("estimate")))

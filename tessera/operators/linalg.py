@@ -21,16 +21,14 @@ from tessera.session import shuffle_partitions
 def latest_cells(cells: DataFrame, matrices: list[str] | None = None) -> DataFrame:
     """Per ``(matrix, i, j)`` the row with the greatest ``written_at``, NULL ``v`` included.
 
-    Rows equal in ``(matrix, i, j, written_at)`` are copies, so the latest
-    struct decides ties.  ``max`` has a partial form, so re-sends and
-    corrections collapse before the shuffle.
+    Rows equal in ``(matrix, i, j, written_at)`` are copies, so any of them
+    decides ties.  Both aggregates have a partial form and hash the keys, so
+    re-sends and corrections collapse before the shuffle without a sort.
     """
     if matrices:
         cells = cells.where(F.col("matrix").isin(matrices))
     return (cells.groupBy("matrix", "i", "j")
-            .agg(F.max(F.struct("written_at", "v")).alias("last"))
-            .select("matrix", "i", "j", F.col("last.v").alias("v"),
-                    F.col("last.written_at").alias("written_at")))
+            .agg(F.max_by("v", "written_at").alias("v"), F.max("written_at").alias("written_at")))
 
 
 def index_in_bounds(catalog: DataFrame, i: str = "i", j: str = "j") -> Column:
@@ -121,8 +119,9 @@ def skew_safe_join(big: DataFrame, other: DataFrame, big_key: str, other_key: st
     if not hot:
         return big.join(other, big[big_key] == other[other_key], how)
     n = salts or shuffle_partitions(big.sparkSession)
-    is_hot_big = F.col(big_key).isin(hot)
-    is_hot_other = F.col(other_key).isin(hot)
+    # A NULL key is not hot; it stays with the others, so that an outer join keeps its row.
+    is_hot_big = F.coalesce(F.col(big_key).isin(hot), F.lit(False))
+    is_hot_other = F.coalesce(F.col(other_key).isin(hot), F.lit(False))
     big_hot = big.where(is_hot_big).withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(n)))
     other_hot = other.where(is_hot_other).withColumn(
@@ -258,7 +257,7 @@ def matvec_dense(dense: DataFrame, w_row: DataFrame) -> DataFrame:
 def random_matrix(spark, rows: int, cols: int, high: int = 5, seed: int = 123, tag: str = "M") -> DataFrame:
     """Seeded uniform integers in ``[0, high)``, one cell per position, zeros included."""
     ids = spark.range(rows * cols)
-    return (ids.select((F.col("id") / F.lit(cols)).cast("long").alias("i"),
+    return (ids.select(F.expr(f"id div {int(cols)}").alias("i"),  # whole-number division, exact for every id
                        F.pmod(F.col("id"), F.lit(cols)).alias("j"))
             .select("i", "j", md5_uniform(seed, tag, "i", "j", high=high).alias("v")))
 
