@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 
 from tessera.llm.common import SPACES, settled, stored
 
-CHUNK = 1 << 20  # filter slots merged together
+CHUNK = 1 << 13  # filter slots merged together; small, so that a batch of many tasks' chunks stays small
 
 
 def text_keys(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -55,6 +55,7 @@ def _slots(shas: pa.Array, slots: int) -> np.ndarray:
 
 def repeated_slots(keys: DataFrame, slots: int) -> bytes:
     """The filter's slots that at least two rows hit, as a bitmap of ``slots`` bits."""
+    width = min(slots, CHUNK)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hits = np.zeros(slots, np.uint8)
@@ -62,13 +63,14 @@ def repeated_slots(keys: DataFrame, slots: int) -> bytes:
             if batch.num_rows:
                 slot, n = np.unique(_slots(batch.column(0), slots), return_counts=True)
                 hits[slot] = np.minimum(hits[slot] + np.minimum(n, 2), 2)
-        for start in range(0, slots, CHUNK):
-            part = hits[start:start + CHUNK]
-            if part.any():
-                yield pa.RecordBatch.from_pydict({
-                    "chunk": pa.array([start // CHUNK], pa.int32()),
-                    "once": pa.array([np.packbits(part > 0).tobytes()], pa.binary()),
-                    "again": pa.array([np.packbits(part > 1).tobytes()], pa.binary())})
+        hits = hits.reshape(-1, width)
+        used = np.flatnonzero(hits.any(axis=1))
+        for start in range(0, len(used), 1024):
+            chunks = used[start:start + 1024]
+            yield pa.RecordBatch.from_pydict({
+                "chunk": pa.array(chunks, pa.int32()),
+                "once": pa.array([np.packbits(hits[c] > 0).tobytes() for c in chunks], pa.binary()),
+                "again": pa.array([np.packbits(hits[c] > 1).tobytes() for c in chunks], pa.binary())})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -85,9 +87,9 @@ def repeated_slots(keys: DataFrame, slots: int) -> bytes:
 
     merged = (keys.select("text_sha256").mapInArrow(mark, "chunk int, once binary, again binary")
               .repartition("chunk").mapInArrow(merge, "chunk int, again binary"))
-    size = min(slots, CHUNK) // 8
+    size = width // 8
     out = bytearray(slots // 8)
-    for row in merged.toLocalIterator():
+    for row in merged.collect():  # the filter itself, never larger than its bounded size
         out[row.chunk * size:(row.chunk + 1) * size] = row.again
     return bytes(out)
 
