@@ -215,6 +215,8 @@ def _damped(edges: DataFrame, damping: float, tol: float, max_iter: int, seed: s
                 break
         else:
             ranks = new
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
     shares.unpersist()
     out = ranks.select("node", "rank")
     return out.where(F.col("rank") > 0) if seed is not None else out
@@ -268,7 +270,7 @@ def hits(edges: DataFrame, iterations: int = 50) -> DataFrame:
                     F.coalesce("authority", F.lit(0.0)).alias("authority")))
 
 
-def weakly_connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+def weakly_connected_components(edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest name reachable ignoring direction.
 
     Label propagation (each node takes the smallest label among itself and its
@@ -281,7 +283,7 @@ def weakly_connected_components(edges: DataFrame, max_iter: int = 1000) -> DataF
     links = (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
              .persist(StorageLevel.MEMORY_AND_DISK))
     labels = nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iter):
+    while True:
         offered = (links.join(labels, links["b"] == labels["node"])
                    .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("offer")))
         propagated = (labels.join(offered, "node", "left")

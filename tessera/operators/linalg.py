@@ -90,19 +90,17 @@ def declared_shape(catalog: DataFrame, name: str) -> tuple[int | None, int | Non
 
 # -- skew-aware join -------------------------------------------------------------
 
-def hot_keys(df: DataFrame, key: str, max_keys: int = 256) -> list:
+def hot_keys(df: DataFrame, key: str) -> list:
     """Keys holding more rows than one task's fair share of ``df``.
 
     A key is hot when it has more than total / (4 x shuffle partitions) rows.
-    At most ``max_keys`` of the heaviest are returned (the list is bounded by
-    construction); keys beyond them simply take the ordinary path.
+    So there are never more than 4 x shuffle partitions of them.
     """
     parts = shuffle_partitions(df.sparkSession)
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
-    threshold = max(total // (4 * parts), 1)
-    return [r[key] for r in counts.where(F.col("_n") > threshold)
-            .orderBy(F.col("_n").desc()).limit(max_keys).collect()]
+    threshold = max(total / (4 * parts), 1)
+    return [r[key] for r in counts.where(F.col("_n") > threshold).collect()]
 
 
 def skew_safe_join(big: DataFrame, other: DataFrame, big_key: str, other_key: str,

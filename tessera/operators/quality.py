@@ -61,11 +61,12 @@ def classify_vector_positions(entries: DataFrame, catalog: DataFrame) -> DataFra
     spark = entries.sparkSession
     listed = (entries.groupBy("vector", "idx").agg(
         F.count(F.lit(1)).alias("n"),
-        F.size(F.collect_set("v")).alias("n_values"),
+        F.min("v").alias("least"), F.max("v").alias("most"),
         F.max(F.col("v").isNull().cast("int")).alias("has_null"))
         .join(F.broadcast(shapes(catalog).select(F.col("matrix").alias("vector"), "n_rows")),
               "vector", "left"))
-    distinct_values = F.col("n_values") + F.col("has_null")
+    n_values = F.when(F.col("least").isNull(), 0).when(F.col("least") == F.col("most"), 1).otherwise(2)
+    distinct_values = n_values + F.col("has_null")
     status = (F.when((F.col("idx") < 0) | (F.col("n_rows").isNotNull() & (F.col("idx") >= F.col("n_rows"))),
                      "out_of_range")
               .when(distinct_values >= 2, "conflict")

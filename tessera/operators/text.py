@@ -128,16 +128,13 @@ def word_cooccurrence(lines: DataFrame) -> DataFrame:
     """Lines holding each unordered pair of distinct tokens.
 
     Identical line texts are counted once with their multiplicity before pairs
-    are formed, and pairs are formed by a self-join on the line id, so a long
-    line is spread over tasks by the join instead of one array per row.
+    are formed.  Pairs come from a self-join on a line number, so the text
+    itself does not travel and a long line is not one array per row.
     """
-    distinct_lines = (lines.groupBy("line").agg(F.count(F.lit(1)).alias("weight"))
-                      .withColumn("lid", F.xxhash64("line")))
-    words = distinct_lines.select("lid", "line", "weight",
-                                  F.explode(F.array_distinct(tokens("line"))).alias("word"))
-    a = words.alias("a")
-    b = words.select("lid", "line", "word").alias("b")
-    pairs = a.join(b, (F.col("a.lid") == F.col("b.lid")) & (F.col("a.line") == F.col("b.line"))
-                   & (F.col("a.word") < F.col("b.word")))
-    return (pairs.groupBy(F.col("a.word").alias("word_a"), F.col("b.word").alias("word_b"))
-            .agg(F.sum("a.weight").alias("n_lines")))
+    numbered = (lines.groupBy("line").agg(F.count(F.lit(1)).alias("weight"))
+                .select(F.monotonically_increasing_id().alias("lid"), "weight",
+                        F.array_distinct(tokens("line")).alias("words")).checkpoint())
+    words = numbered.select("lid", "weight", F.explode("words").alias("word"))
+    others = words.select("lid", F.col("word").alias("word_b"))
+    return (words.withColumnRenamed("word", "word_a").join(others, "lid").where(F.col("word_a") < F.col("word_b"))
+            .groupBy("word_a", "word_b").agg(F.sum("weight").alias("n_lines")))

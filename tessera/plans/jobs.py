@@ -17,8 +17,9 @@ from tessera.operators.linalg import current_cells, random_matvec
 from tessera.operators.relational import repartition_rows
 from tessera.plans import graph as graph_plans
 from tessera.plans import matrix as matrix_plans
-from tessera.sources.sinks import (require_new, sink_text_lines, sink_text_pairs, upsert_groups,
-                                   write_table)
+from tessera.session import checkpoint_beside
+from tessera.sources.sinks import (read_upserted, require_new, sink_text_lines, sink_text_pairs,
+                                   upsert_groups, write_table)
 from tessera.sources.tables import read_table
 from tessera.sources.text import edges_from_lines, scan_text
 
@@ -69,6 +70,7 @@ def run_word_count_stages(spark: SparkSession, input_path: str, output_path: str
 def run_pagerank(spark: SparkSession, input_path: str, output_path: str, steps: int = 11) -> DataFrame:
     """Undamped PageRank of edge-list text files, saved as ``('node', rank)`` lines."""
     require_new(spark, output_path)
+    checkpoint_beside(spark, output_path)
     ranks = G.pagerank(edges_from_lines(scan_text(spark, input_path)), steps)
     sink_text_pairs(ranks, output_path, "node", "rank", float_value=True)
     return ranks
@@ -164,10 +166,17 @@ def run_corpus_line_validation(spark: SparkSession, tables_dir: str, clean_path:
 
 # -- current-state tables ---------------------------------------------------------------
 
+CELL = ["matrix", "i", "j"]
+
+
 def update_corpus_table(spark: SparkSession, lines: DataFrame, table_path: str) -> None:
     """Upsert by path: a newer load of a file replaces all of its older rows."""
-    upsert_groups(Q.latest_versions(lines), table_path, ["path"], "loaded_at",
-                  ["path", "line_no", "loaded_at"])
+    upsert_groups(Q.latest_versions(lines), table_path)
+
+
+def current_corpus_lines(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest load of every file of a table kept by ``update_corpus_table``."""
+    return read_upserted(spark, table_path, ["path"], "loaded_at", ["path", "line_no"])
 
 
 def update_matrix_cells_table(spark: SparkSession, cells: DataFrame, catalog: DataFrame,
@@ -180,13 +189,16 @@ def update_matrix_cells_table(spark: SparkSession, cells: DataFrame, catalog: Da
     """
     if quarantine_path is not None:
         bad = Q.classify_matrix_cells(cells, catalog).where(F.col("status") == "bad_index")
-        upsert_groups(bad, quarantine_path, ["matrix", "i", "j", "written_at"], "written_at",
-                      ["matrix", "i", "j", "written_at"])
-    latest = current_cells(cells, catalog, keep_absent=True)
-    upsert_groups(latest, table_path, ["matrix", "i", "j"], "written_at", ["matrix", "i", "j"])
+        upsert_groups(bad, quarantine_path)
+    upsert_groups(current_cells(cells, catalog, keep_absent=True), table_path)
 
 
 def current_matrix_cells(spark: SparkSession, table_path: str) -> DataFrame:
     """Present cells of a table kept by ``update_matrix_cells_table``."""
-    return (spark.read.parquet(table_path).where(F.col("v").isNotNull())
+    return (read_upserted(spark, table_path, CELL, "written_at").where(F.col("v").isNotNull())
             .select("matrix", "i", "j", "v", "written_at"))
+
+
+def rejected_matrix_cells(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """The quarantined rows of ``update_matrix_cells_table``, each write of a cell once."""
+    return spark.read.parquet(quarantine_path).dropDuplicates([*CELL, "written_at"])

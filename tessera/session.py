@@ -53,6 +53,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         "No checkpoint folder: set spark.checkpoint.dir to a folder every executor can reach")
 
 
+def checkpoint_beside(spark: SparkSession, output_path: str) -> None:
+    """Where the session names no checkpoint folder, use one beside ``output_path``, on the same file system."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
+        sc.setCheckpointDir(f"{output_path.rstrip('/')}_checkpoints")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one run's state."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

@@ -13,10 +13,10 @@ CELLS_SCHEMA = "matrix string, i long, j long, v long, written_at timestamp"
 
 def start_matrix_cells_upsert_stream(spark: SparkSession, source: str, catalog: DataFrame, table: str,
                                      quarantine: str, checkpoint: str,
-                                     available_now: bool = True) -> StreamingQuery:
+                                     available_now: bool = True, files_per_trigger: int = 1000) -> StreamingQuery:
     """Apply each micro-batch of cell writes: newest ``written_at`` wins per cell, late older rows
     never overwrite newer ones, rows with invalid indices go to the quarantine."""
-    cells = parquet_stream(spark, source, CELLS_SCHEMA)
+    cells = parquet_stream(spark, source, CELLS_SCHEMA, files_per_trigger)
     catalog = catalog.cache()
 
     def write(batch: DataFrame, batch_id: int) -> None:

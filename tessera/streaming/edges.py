@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.edges import edge_dst, edge_src, is_edge
-from tessera.streaming.common import (parquet_stream, read_epoch_table, read_upsert_table,
+from tessera.streaming.common import (append_new, parquet_stream, read_appended, read_upsert_table,
                                       upsert_sink)
 
 EDGE_LINES_SCHEMA = "path string, line_no long, line string, arrived_at timestamp"
@@ -25,22 +25,19 @@ def _trigger(writer, available_now: bool):
 
 def start_edge_ingest_stream(spark: SparkSession, source: str, table: str, quarantine: str,
                              checkpoint: str, available_now: bool = True,
-                             lateness: str = "2 days") -> StreamingQuery:
-    """Edges of new lines into ``table``, other lines into ``quarantine``; re-read rows are dropped.
+                             files_per_trigger: int = 1000) -> StreamingQuery:
+    """Edges of new lines into ``table``, other lines into ``quarantine``.
 
-    Copies of a line share ``path, line_no`` and ``arrived_at``, so the
-    de-duplication key includes ``arrived_at`` and its state expires with the
-    watermark.
+    A line read again is not written again, and a line counts however late it arrives.
     """
-    lines = (parquet_stream(spark, source, EDGE_LINES_SCHEMA).withWatermark("arrived_at", lateness)
-             .dropDuplicates(["path", "line_no", "arrived_at"]))
+    lines = parquet_stream(spark, source, EDGE_LINES_SCHEMA, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        (batch.where(is_edge("line"))
-         .select("path", "line_no", edge_src("line").alias("src"), edge_dst("line").alias("dst"), "arrived_at")
-         .write.mode("overwrite").parquet(f"{table}/epoch={batch_id}"))
-        batch.where(~is_edge("line")).write.mode("overwrite").parquet(f"{quarantine}/epoch={batch_id}")
+        good = batch.where(is_edge("line")).select(
+            "path", "line_no", edge_src("line").alias("src"), edge_dst("line").alias("dst"), "arrived_at")
+        append_new(good, batch_id, table, ["path", "line_no"], "arrived_at")
+        append_new(batch.where(~is_edge("line")), batch_id, quarantine, ["path", "line_no"], "arrived_at")
         batch.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
@@ -48,38 +45,38 @@ def start_edge_ingest_stream(spark: SparkSession, source: str, table: str, quara
 
 
 def read_ingested_edges(spark: SparkSession, table: str) -> DataFrame:
-    return read_epoch_table(spark, table, EDGES_SCHEMA)
+    return read_appended(spark, table, EDGES_SCHEMA)
 
 
 def start_in_degree_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True, files_per_trigger: int = 1000) -> StreamingQuery:
     """Running in-degree per destination, every row counting (repeats included)."""
-    lines = parquet_stream(spark, source, EDGE_LINES_SCHEMA)
+    lines = parquet_stream(spark, source, EDGE_LINES_SCHEMA, files_per_trigger)
     degrees = (lines.where(is_edge("line")).select(edge_dst("line").alias("dst"))
                .groupBy("dst").agg(F.count(F.lit(1)).alias("in_degree")))
     writer = (degrees.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_sink(table, ["dst"])))
+              .foreachBatch(upsert_sink(table)))
     return _trigger(writer, available_now).start()
 
 
 def read_in_degrees(spark: SparkSession, table: str) -> DataFrame:
-    return read_upsert_table(spark, table).select("dst", "in_degree")
+    return read_upsert_table(spark, table, ["dst"]).select("dst", "in_degree")
 
 
 def start_daily_edge_counts_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                                   available_now: bool = True) -> StreamingQuery:
+                                   available_now: bool = True, files_per_trigger: int = 1000) -> StreamingQuery:
     """Edges and rows per crawl day; a late file updates its own day however late it is.
 
     The state is one row per crawl day, so no watermark is needed to bound it.
     """
-    lines = parquet_stream(spark, source, EDGE_LINES_SCHEMA)
+    lines = parquet_stream(spark, source, EDGE_LINES_SCHEMA, files_per_trigger)
     daily = (lines.select(crawl_date().alias("crawl_date"), is_edge("line").cast("long").alias("e"))
              .groupBy("crawl_date").agg(F.sum("e").alias("n_edges"), F.count(F.lit(1)).alias("n_rows")))
     writer = (daily.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(upsert_sink(table, ["crawl_date"], buckets=8)))
+              .foreachBatch(upsert_sink(table)))
     return _trigger(writer, available_now).start()
 
 
 def read_daily_edge_counts(spark: SparkSession, table: str) -> DataFrame:
-    return (read_upsert_table(spark, table).where(F.col("n_edges") > 0)
+    return (read_upsert_table(spark, table, ["crawl_date"]).where(F.col("n_edges") > 0)
             .select("crawl_date", "n_edges", "n_rows"))

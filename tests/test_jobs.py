@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
 from tessera.plans import jobs, matrix as matrix_plans, text as text_plans
-from tessera.sources.sinks import read_upserted
 
 REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -102,10 +101,11 @@ def test_matrix_cells_table_upsert_is_idempotent(spark, tmp_out, sf001):
     want = matrix_plans.matrix_cells_latest(spark, sf001)
     got = jobs.current_matrix_cells(spark, table)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    before = sorted(read_upserted(spark, table).collect())
+    before = sorted(got.collect())
     jobs.update_matrix_cells_table(spark, cells, catalog, table, quarantine)
-    assert sorted(read_upserted(spark, table).collect()) == before
-    assert read_upserted(spark, quarantine).count() == read_upserted(spark, quarantine).distinct().count()
+    assert sorted(jobs.current_matrix_cells(spark, table).collect()) == before
+    rejected = [(r.matrix, r.i, r.j, r.written_at) for r in jobs.rejected_matrix_cells(spark, quarantine).collect()]
+    assert len(rejected) == len(set(rejected)) > 0
 
 
 def test_corpus_table_upsert_by_path(spark, tmp_out, sf001):
@@ -116,7 +116,7 @@ def test_corpus_table_upsert_by_path(spark, tmp_out, sf001):
     jobs.update_corpus_table(spark, lines.where(F.col("loaded_at") < mid), table)
     jobs.update_corpus_table(spark, lines.where(F.col("loaded_at") >= mid), table)
     jobs.update_corpus_table(spark, lines, table)
-    got = read_upserted(spark, table)
+    got = jobs.current_corpus_lines(spark, table)
     from tessera.plans.corpus import corpus_latest_versions
     want = corpus_latest_versions(spark, sf001)
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
