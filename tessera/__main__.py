@@ -7,7 +7,9 @@
     matvec-random N OUTPUT                 seeded random N x N matrix times vector
     matvec-small TABLES OUTPUT QUARANTINE  dense d times small vector w
     matvec-big TABLES OUTPUT               sparse a times long vector x
+    matvec-transpose TABLES OUTPUT         a transposed times long vector u
     matvec-cells TABLES OUTPUT             sparse b times vector y in one pass
+    edge-table TABLES OUTPUT QUARANTINE    edges of all edge lines, each line once
     matmul TABLES OUTPUT                   a times b, as cells and as dense rows
 
 INPUT is a folder, file or glob of text files, or a Parquet table with a
@@ -43,8 +45,12 @@ def main(argv: list[str]) -> int:
             jobs.run_matvec_small_vector(spark, args[0], args[1], args[2])
         elif cmd == "matvec-big":
             jobs.run_matrix_job(spark, "matvec_big_vector_job", args[0], args[1])
+        elif cmd == "matvec-transpose":
+            jobs.run_matrix_job(spark, "matvec_transpose_job", args[0], args[1])
         elif cmd == "matvec-cells":
             jobs.run_matrix_job(spark, "matvec_cells_job", args[0], args[1])
+        elif cmd == "edge-table":
+            jobs.run_edge_list_dedup(spark, args[0], args[1], args[2])
         elif cmd == "matmul":
             jobs.run_matmul_two_pass(spark, args[0], args[1])
         else:

@@ -8,6 +8,8 @@ which is folded into a per-label constant times the document length.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 MAX_LABELS = 10_000  # labels are a catalog vocabulary; the list is copied into every scoring task
@@ -28,12 +30,12 @@ def train(doc_words: DataFrame, labels: DataFrame, label_col: str, alpha: float
     consts = (totals.join(priors, label_col)
               .select(label_col,
                       F.log(F.col("n_docs") / F.lit(n_docs)).alias("log_prior"),
-                      (-F.log(F.col("total") + F.lit(alpha * vocab))).alias("log_floor"))
+                      (math.log(alpha) - F.log(F.col("total") + F.lit(alpha * vocab))).alias("log_floor"))
               .checkpoint())
-    values = [r[label_col] for r in consts.select(label_col).collect()]
+    values = [r[label_col] for r in consts.select(label_col).limit(MAX_LABELS + 1).collect()]
     if len(values) > MAX_LABELS:
-        raise ValueError(f"{len(values)} labels; at most {MAX_LABELS} are supported")
-    scores = (per_word.select(label_col, "word", F.log(F.col("n") + F.lit(alpha)).alias("log_boost"))
+        raise ValueError(f"more than {MAX_LABELS} labels")
+    scores = (per_word.select(label_col, "word", (F.log(F.col("n") + F.lit(alpha)) - math.log(alpha)).alias("log_boost"))
               .checkpoint())
     return scores, consts, values
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tessera.functions.edges import host_of
 from tessera.operators.relational import row_index
+from tessera.session import shuffle_partitions
 
 
 # -- shapes -----------------------------------------------------------------
@@ -79,6 +80,15 @@ def link_matrix(edges: DataFrame) -> DataFrame:
             .select("i", "j", "v"))
 
 
+def neighbours(edges: DataFrame, ids: DataFrame) -> DataFrame:
+    """Distinct ``a, b`` (ids) of different nodes joined by an edge in either direction, both ways round."""
+    src = ids.select(F.col("node").alias("src"), F.col("idx").alias("a"))
+    dst = ids.select(F.col("node").alias("dst"), F.col("idx").alias("b"))
+    linked = (edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
+              .join(src, "src").join(dst, "dst").select("a", "b"))
+    return linked.unionByName(linked.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+
+
 # -- undamped rank steps -------------------------------------------------------
 
 def vote_shares(edges: DataFrame) -> DataFrame:
@@ -242,8 +252,10 @@ def personalized_pagerank(edges: DataFrame, seed: str, damping: float = 0.85, to
 
 def hits(edges: DataFrame, iterations: int = 50) -> DataFrame:
     """Hub and authority scores, L2-normalised after every half step; repeats counted."""
-    counted = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult"))
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("mult"))
+    # One copy of the edges for each direction, so that no step moves them again.
+    by_src, by_dst = (counted.repartition(shuffle_partitions(edges.sparkSession), end)
+                      .persist(StorageLevel.MEMORY_AND_DISK) for end in ("src", "dst"))
     all_nodes = nodes(edges).checkpoint()
     hub = all_nodes.select("node", F.lit(1.0).alias("score"))
 
@@ -255,15 +267,16 @@ def hits(edges: DataFrame, iterations: int = 50) -> DataFrame:
 
     auth = None
     for _ in range(iterations):
-        auth_raw = (counted.join(hub, counted["src"] == hub["node"])
+        auth_raw = (by_src.join(hub, by_src["src"] == hub["node"])
                     .groupBy(F.col("dst").alias("node"))
                     .agg(F.sum(F.col("mult") * F.col("score")).alias("score")))
         auth = normalised(auth_raw).checkpoint()
-        hub_raw = (counted.join(auth, counted["dst"] == auth["node"])
+        hub_raw = (by_dst.join(auth, by_dst["dst"] == auth["node"])
                    .groupBy(F.col("src").alias("node"))
                    .agg(F.sum(F.col("mult") * F.col("score")).alias("score")))
         hub = normalised(hub_raw).checkpoint()
-    counted.unpersist()
+    by_src.unpersist()
+    by_dst.unpersist()
     return (all_nodes.join(hub.withColumnRenamed("score", "hub"), "node", "left")
             .join(auth.withColumnRenamed("score", "authority"), "node", "left")
             .select("node", F.coalesce("hub", F.lit(0.0)).alias("hub"),
@@ -276,13 +289,13 @@ def weakly_connected_components(edges: DataFrame) -> DataFrame:
     Label propagation (each node takes the smallest label among itself and its
     neighbours) alternated with pointer jumping (a label takes its own label's
     label), which shortens long chains.  Stops when a propagation step
-    changes nothing.
+    changes nothing.  The steps run on ids in the order of the names, and the
+    links stay partitioned by the end that reads labels.
     """
-    pairs = edges.where(F.col("src") != F.col("dst")).select(
-        F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
-    links = (pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    ids = node_index(edges).checkpoint()
+    links = (neighbours(edges, ids).repartition(shuffle_partitions(edges.sparkSession), "b")
              .persist(StorageLevel.MEMORY_AND_DISK))
-    labels = nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
+    labels = ids.select(F.col("idx").alias("node"), F.col("idx").alias("label"))
     while True:
         offered = (links.join(labels, links["b"] == labels["node"])
                    .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("offer")))
@@ -299,7 +312,42 @@ def weakly_connected_components(edges: DataFrame) -> DataFrame:
         if changed == 0:
             break
     links.unpersist()
-    return labels.select("node", F.col("label").alias("component"))
+    names = ids.select(F.col("idx").alias("label"), F.col("node").alias("component"))
+    own = ids.select(F.col("idx").alias("node"), F.col("node").alias("name"))
+    return labels.join(names, "label").join(own, "node").select(F.col("name").alias("node"), "component")
+
+
+def triangle_count(edges: DataFrame) -> DataFrame:
+    """``node, n_neighbours, n_triangles, clustering`` with the direction of edges ignored.
+
+    Every link points from the node with fewer neighbours to the one with more.
+    Each triangle then has one node where two of its links start, and no node has
+    more than about the square root of twice the number of links, hubs included.
+    """
+    ids = node_index(edges).checkpoint()
+    links = neighbours(edges, ids).checkpoint()
+    degree = links.groupBy("a").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    sized = (links.where("a < b").join(degree.withColumnRenamed("n", "na"), "a")
+             .join(degree.select(F.col("a").alias("b"), F.col("n").alias("nb")), "b"))
+    low, high = (F.struct(F.col(n).alias("n"), F.col(end).alias("end")) for n, end in (("na", "a"), ("nb", "b")))
+    out = (sized.select(F.when(low < high, F.struct("a", "b")).otherwise(
+        F.struct(F.col("b").alias("a"), F.col("a").alias("b"))).alias("e")).select("e.*").checkpoint())
+    corners = (out.join(out.withColumnRenamed("b", "c"), "a").where("b < c")
+               .join(links.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"]))
+    triangles = (corners.select(F.explode(F.array("a", "b", "c")).alias("a")).groupBy("a")
+                 .agg(F.count(F.lit(1)).alias("t")))
+    found, n = F.coalesce("t", F.lit(0)).cast("long"), F.col("n")
+    return (degree.join(triangles, "a", "left").join(ids, F.col("a") == F.col("idx"))
+            .select("node", n.alias("n_neighbours"), found.alias("n_triangles"),
+                    F.when(n > 1, found / (n * (n - 1) / 2)).alias("clustering")))
+
+
+def rank_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``node, rank_before, rank_after, change`` for the nodes of either ``node, rank`` table."""
+    both = (before.withColumnRenamed("rank", "rank_before")
+            .join(after.withColumnRenamed("rank", "rank_after"), "node", "full"))
+    return both.select("node", "rank_before", "rank_after", (
+        F.coalesce("rank_after", F.lit(0.0)) - F.coalesce("rank_before", F.lit(0.0))).alias("change"))
 
 
 def reachable_within_hops(edges: DataFrame, start: str, max_hops: int = 3) -> DataFrame:

@@ -65,6 +65,14 @@ def matrix(cells: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
     return current_cells(cells, catalog, [name]).select("i", "j", "v")
 
 
+def settled_entries(entries: DataFrame, name: str) -> DataFrame:
+    """``idx, v`` of one vector where all rows of a position agree on a value."""
+    value = F.min("v")
+    return (entries.where(F.col("vector") == name).groupBy("idx")
+            .agg(value.alias("v"), ((value == F.max("v")) & (F.count("v") == F.count(F.lit(1)))).alias("agreed"))
+            .where("agreed").select("idx", "v"))
+
+
 def vector_values(entries: DataFrame, catalog: DataFrame, name: str) -> DataFrame:
     """Present entries ``idx, v`` of one vector.
 
@@ -72,10 +80,7 @@ def vector_values(entries: DataFrame, catalog: DataFrame, name: str) -> DataFram
     value, or an index outside the declared length is absent (absent is 0).
     """
     length = shapes(catalog).where(F.col("matrix") == name).select(F.col("n_rows").alias("len"))
-    rows = entries.where(F.col("vector") == name).select("idx", "v").distinct()
-    return (rows.groupBy("idx").agg(F.count(F.lit(1)).alias("n"), F.first("v").alias("v"))
-            .where((F.col("n") == 1) & F.col("v").isNotNull())
-            .crossJoin(F.broadcast(length))
+    return (settled_entries(entries, name).crossJoin(F.broadcast(length))
             .where((F.col("idx") >= 0) & (F.col("len").isNull() | (F.col("idx") < F.col("len"))))
             .select("idx", "v"))
 

@@ -111,3 +111,27 @@ def classify_corpus_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
               .when(is_blank_unicode("line"), "blank")
               .otherwise("ok"))
     return joined.select("path", "line_no", "loaded_at", "line", "n_copies", status.alias("status"))
+
+
+def version_changes(lines: DataFrame) -> DataFrame:
+    """``path, loaded_at, line_no, change, old_line, new_line``: each load against the one before it.
+
+    Every line is sent to its own load as the new line and to the next load as
+    the old one, so loads meet by grouping and no load is joined with another.
+    """
+    in_order = Window.partitionBy("path").orderBy("loaded_at")
+    loads = (lines.select("path", "loaded_at").distinct()
+             .select("path", "loaded_at", F.lag("loaded_at").over(in_order).isNotNull().alias("follows"),
+                     F.lead("loaded_at").over(in_order).alias("next")))
+    as_new = F.when(F.col("follows"), F.struct(F.col("loaded_at").alias("at"), F.lit(True).alias("is_new")))
+    as_old = F.when(F.col("next").isNotNull(), F.struct(F.col("next").alias("at"), F.lit(False).alias("is_new")))
+    sides = (lines.join(loads, ["path", "loaded_at"])
+             .select("path", "line_no", "line", F.explode(F.array(as_new, as_old)).alias("side"))
+             .where("side IS NOT NULL").select("path", F.col("side.at").alias("loaded_at"), "line_no", "line", "side.is_new"))
+    is_new = F.col("is_new")
+    both = sides.groupBy("path", "loaded_at", "line_no").agg(
+        F.count_if(is_new).alias("n_new"), F.count_if(~is_new).alias("n_old"),
+        F.max(F.when(~is_new, F.col("line"))).alias("old_line"), F.max(F.when(is_new, F.col("line"))).alias("new_line"))
+    change = F.when(F.col("n_old") == 0, "added").when(F.col("n_new") == 0, "removed").otherwise("changed")
+    return (both.where("n_old = 0 OR n_new = 0 OR NOT old_line <=> new_line")
+            .select("path", "loaded_at", "line_no", change.alias("change"), "old_line", "new_line"))

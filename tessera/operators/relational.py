@@ -1,4 +1,4 @@
-"""Generic operators: gap-free row index, ordered take, partition control, keyed sums."""
+"""Generic operators: gap-free row index and partition control."""
 
 from __future__ import annotations
 
@@ -34,30 +34,14 @@ def row_index(df: DataFrame, order_by: list[str], index_col: str = "idx",
             .drop("_pid", "_pos", "_off"))
 
 
-def take_n(df: DataFrame, n: int, order_by: list | None = None) -> DataFrame:
-    """The first ``n`` rows; with ``order_by``, a repeatable top-n."""
-    return (df.orderBy(*order_by) if order_by else df).limit(n)
-
-
 def repartition_rows(df: DataFrame, n: int = 4) -> DataFrame:
     """Spread the same rows evenly over ``n`` partitions (round robin)."""
     return df.repartition(n)
 
 
-def partition_count(df: DataFrame) -> DataFrame:
-    """One row holding the number of partitions of ``df``, empty ones included."""
-    spark = df.sparkSession
-    return spark.createDataFrame([(df.rdd.getNumPartitions(),)], "n_partitions int")
-
-
-def sum_by_key(df: DataFrame, keys: list[str], value: str, alias: str | None = None) -> DataFrame:
-    """Sum ``value`` per key, with a partial sum before the shuffle."""
-    return df.groupBy(*keys).agg(F.sum(value).alias(alias or value))
-
-
-def filter_by_key(df: DataFrame, **equals) -> DataFrame:
-    """Rows whose columns equal the given values."""
-    cond = F.lit(True)
-    for name, value in equals.items():
-        cond = cond & (F.col(name) == F.lit(value))
-    return df.where(cond)
+def partition_count(df: DataFrame, n: int = 4) -> DataFrame:
+    """One row: partitions of ``df`` as it is, partitions once spread over ``n``, and the rows in those."""
+    spread = repartition_rows(df, n)
+    before, after = (F.lit(d.rdd.getNumPartitions()) for d in (df, spread))
+    return spread.agg(F.count(F.lit(1)).alias("n_lines")).select(
+        before.alias("n_partitions_before"), after.alias("n_partitions_after"), "n_lines")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tessera.functions.text import code_points, is_blank_spaces, is_blank_unicode, split_pieces, tokens
 from tessera.operators.relational import row_index
+from tessera.session import shuffle_partitions
 
 
 def tokenize(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -124,20 +125,45 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
             .where(F.col("n_paths") >= 2))
 
 
-def word_cooccurrence(lines: DataFrame) -> DataFrame:
+def word_cooccurrence(lines: DataFrame, block: int = 500) -> DataFrame:
     """Lines holding each unordered pair of distinct tokens.
 
-    Identical line texts are counted once with their multiplicity before pairs
-    are formed, and pairs are formed by a self-join on the line id, so a long
-    line is spread over tasks by the join instead of one array per row.
+    Identical lines are counted once with their multiplicity.  The sorted tokens
+    of a line are cut into blocks of ``block``, and every two blocks meet in a row
+    of their own, so the pairs of a very long line are formed by many tasks.
     """
-    distinct_lines = (lines.groupBy("line").agg(F.count(F.lit(1)).alias("weight"))
-                      .withColumn("lid", F.xxhash64("line")))
-    words = distinct_lines.select("lid", "line", "weight",
-                                  F.explode(F.array_distinct(tokens("line"))).alias("word"))
-    a = words.alias("a")
-    b = words.select("lid", "line", "word").alias("b")
-    pairs = a.join(b, (F.col("a.lid") == F.col("b.lid")) & (F.col("a.line") == F.col("b.line"))
-                   & (F.col("a.word") < F.col("b.word")))
-    return (pairs.groupBy(F.col("a.word").alias("word_a"), F.col("b.word").alias("word_b"))
-            .agg(F.sum("a.weight").alias("n_lines")))
+    counted = lines.groupBy("line").agg(F.count(F.lit(1)).alias("weight"))
+    words = F.array_sort(F.array_distinct(tokens("line")))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(block))
+    blocks = counted.select("weight", words.alias("words")).select(
+        "weight", F.transform(starts, lambda at: F.slice("words", at, block)).alias("blocks"))
+    meetings = (blocks.select("weight", "blocks", F.posexplode("blocks").alias("at", "left"))
+                .select("weight", "left", F.explode(F.slice("blocks", F.col("at") + 1, F.size("blocks"))).alias("right"))
+                .repartition(shuffle_partitions(lines.sparkSession)))
+    return (meetings.select("weight", "right", F.explode("left").alias("word_a"))
+            .select("weight", "word_a", F.explode("right").alias("word_b")).where("word_a < word_b")
+            .groupBy("word_a", "word_b").agg(F.sum("weight").alias("n_lines")))
+
+
+def topic_keywords(topic_words: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` words that most set a topic apart from the others of its language.
+
+    ``topic_words`` holds ``lang, topic, word, count``.  The score is the
+    log-likelihood ratio of the word's frequency inside and outside the topic;
+    only words more frequent inside qualify.
+    """
+    counts = topic_words.groupBy("lang", "topic", "word").agg(F.sum("count").alias("a"))
+    sizes = counts.groupBy("lang", "topic").agg(F.sum("a").alias("n1"))
+    all_sizes = sizes.groupBy("lang").agg(F.sum("n1").alias("n"))
+    # A word's window holds one row for each topic of its language.
+    b = F.sum("a").over(Window.partitionBy("lang", "word")) - F.col("a")
+    rows = (counts.withColumn("b", b).join(sizes, ["lang", "topic"]).join(all_sizes, "lang")
+            .withColumn("n2", F.col("n") - F.col("n1")))
+    exact = {c: F.col(c).cast("decimal(19,0)") for c in ("a", "b", "n1", "n2")}
+    inside, outside = (F.col(c) * (F.col("a") + F.col("b")).cast("double") / F.col("n") for c in ("n1", "n2"))
+    other = F.when(F.col("b") == 0, 0.0).otherwise(F.col("b") * F.ln(F.col("b") / outside))
+    score = 2 * (F.col("a") * F.ln(F.col("a") / inside) + other)
+    best = Window.partitionBy("lang", "topic").orderBy(F.desc("score"), "word")
+    return (rows.where(exact["a"] * exact["n2"] > exact["b"] * exact["n1"]).withColumn("score", score)
+            .withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+            .select("lang", "topic", F.col("position").cast("int").alias("position"), "word", "score"))

@@ -83,3 +83,21 @@ def word_count_casefolded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts where case, Unicode form, spacing and edge punctuation do not matter."""
     from tessera.operators.normalize import casefolded_word_count
     return casefolded_word_count(read_table(spark, tables_dir, "corpus_lines").select("line"))
+
+
+def corpus_version_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines added, removed or changed each time a file was loaded again."""
+    return Q.version_changes(read_table(spark, tables_dir, "corpus_lines"))
+
+
+CORPUS_VERSION_DIFF_SQL = """
+WITH d AS (SELECT DISTINCT path, line_no, line, loaded_at FROM corpus_lines),
+l AS (SELECT path, loaded_at, lag(loaded_at) OVER (PARTITION BY path ORDER BY loaded_at) AS before
+      FROM (SELECT DISTINCT path, loaded_at FROM d)),
+n AS (SELECT d.* FROM d JOIN l USING (path, loaded_at) WHERE before IS NOT NULL),
+o AS (SELECT d.path, d.line_no, d.line, l.loaded_at FROM d JOIN l ON d.path = l.path AND d.loaded_at = l.before)
+SELECT path, loaded_at, line_no,
+       CASE WHEN o.line IS NULL THEN 'added' WHEN n.line IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.line AS old_line, n.line AS new_line
+FROM n FULL JOIN o USING (path, loaded_at, line_no) WHERE n.line IS DISTINCT FROM o.line
+"""

@@ -8,6 +8,8 @@ compare by exact code points.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.edges import edge_pieces, is_edge
@@ -279,3 +281,46 @@ FROM edge_lines GROUP BY path
 def pagerank_monte_carlo(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Damped PageRank estimated by simulating random surfers (32 per node)."""
     return G.pagerank_monte_carlo(edges(spark, tables_dir))
+
+
+def edge_list_dedup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edge table with every read line once, however often its file was read."""
+    return edges_from_lines(distinct_edge_lines(spark, tables_dir), keep=["path", "line_no", "arrived_at"]).select(
+        "path", "line_no", "src", "dst", "arrived_at")
+
+
+def distinct_edge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per path and line number."""
+    return (read_table(spark, tables_dir, "edge_lines").groupBy("path", "line_no")
+            .agg(F.min("line").alias("line"), F.min("arrived_at").alias("arrived_at")))
+
+
+EDGE_LIST_DEDUP_SQL = """
+SELECT DISTINCT path, line_no, split_part(line, ' ', 1) AS src, split_part(line, ' ', 2) AS dst, arrived_at
+FROM edge_lines WHERE position(' ' IN line) > 0
+"""
+
+
+def triangle_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Neighbours and triangles of every node, to find tightly knit groups such as link farms."""
+    return G.triangle_count(edges(spark, tables_dir))
+
+
+TRIANGLE_COUNT_SQL = f"""
+WITH {EDGES_CTE},
+l AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+t AS (SELECT x.a, count(*) AS n FROM l x JOIN l y ON x.b = y.a JOIN l z ON z.a = y.b AND z.b = x.a
+      WHERE x.b < y.b GROUP BY x.a),
+d AS (SELECT a, count(*) AS n FROM l GROUP BY a)
+SELECT d.a AS node, d.n AS n_neighbours, coalesce(t.n, 0) AS n_triangles,
+       CASE WHEN d.n > 1 THEN coalesce(t.n, 0) / (d.n * (d.n - 1) / 2) END AS clustering
+FROM d LEFT JOIN t USING (a)
+"""
+
+
+def pagerank_diff(spark: SparkSession, tables_dir: str, before: dt.datetime = dt.datetime(
+        2026, 3, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Undamped ranks from the edges that arrived before a time, from all edges, and their change."""
+    lines = read_table(spark, tables_dir, "edge_lines")
+    early = lines.where(F.col("arrived_at") < F.lit(before)).select("line")
+    return G.rank_change(G.pagerank(edges_from_lines(early)), G.pagerank(edges(spark, tables_dir)))

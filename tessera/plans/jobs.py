@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tessera.functions.edges import is_edge
 from tessera.functions.text import pair_line
 from tessera.operators import graph as G
 from tessera.operators import quality as Q
@@ -124,6 +125,15 @@ def run_edge_list_parse(spark: SparkSession, tables_dir: str, output_path: str,
     return parsed
 
 
+def run_edge_list_dedup(spark: SparkSession, tables_dir: str, output_path: str, quarantine_path: str) -> DataFrame:
+    """Write the edge table, every read line once, and the lines that are not edges to a quarantine."""
+    require_new(spark, output_path, quarantine_path)
+    lines = graph_plans.distinct_edge_lines(spark, tables_dir)
+    write_table(lines.where(~is_edge("line")), quarantine_path)
+    write_table(graph_plans.edge_list_dedup_job(spark, tables_dir), output_path)
+    return spark.read.parquet(output_path)
+
+
 def run_edge_line_validation(spark: SparkSession, tables_dir: str, quarantine_path: str) -> DataFrame:
     require_new(spark, quarantine_path)
     classified = graph_plans.classify_edge_lines(read_table(spark, tables_dir, "edge_lines"))

@@ -148,6 +148,19 @@ FROM cur c LEFT JOIN (SELECT idx, v FROM vec WHERE vector = 'x') x ON c.j = x.id
 WHERE c.matrix = 'a' GROUP BY c.i"""
 
 
+def matvec_transpose_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """a transposed times u, a vector as long as a has rows; hot rows are salted."""
+    u = L.settled_entries(read_table(spark, tables_dir, "row_vector_entries"), "u")
+    return L.matvec(L.transpose(_matrix(spark, tables_dir, "a")), u)
+
+
+MATVEC_TRANSPOSE_SQL = f"""WITH {CURRENT_CTE},
+u AS (SELECT idx, min(v) AS v FROM row_vector_entries WHERE vector = 'u' GROUP BY idx
+      HAVING min(v) = max(v) AND count(v) = count(*))
+SELECT c.j AS idx, CAST(sum(c.v * coalesce(u.v, 0)) AS BIGINT) AS v
+FROM cur c LEFT JOIN u ON c.i = u.idx WHERE c.matrix = 'a' GROUP BY c.j"""
+
+
 def matvec_cells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """b times y in one pass: pair each cell with its vector entry, multiply, sum by row."""
     return L.matvec(_matrix(spark, tables_dir, "b"), _vector(spark, tables_dir, "y"), skew_safe=False)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.functions.text import code_points, pair_line
 from tessera.operators import text as T
-from tessera.operators.relational import repartition_rows
+from tessera.operators.relational import partition_count as count_partitions, repartition_rows
 from tessera.sources.tables import read_table
 
 
@@ -245,3 +245,45 @@ SELECT path_a, path_b, dot / (sqrt(sa.sq) * sqrt(sb.sq)) AS similarity
 FROM d JOIN s sa ON sa.path = d.path_a JOIN s sb ON sb.path = d.path_b
 WHERE dot / (sqrt(sa.sq) * sqrt(sb.sq)) >= 0.8
 """
+
+
+def word_count_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every token per UTC day of loading, to see the vocabulary drift."""
+    seconds = F.unix_seconds("loaded_at")
+    day = F.date_from_unix_date(((seconds - F.pmod(seconds, F.lit(86_400))) / 86_400).cast("int"))
+    return T.word_count(_lines(spark, tables_dir).select(day.alias("day"), "line"), by=["day"])
+
+
+WORD_COUNT_PER_DAY_SQL = """
+SELECT day, word, count(*) AS count
+FROM (SELECT CAST(epoch_ms(epoch_ms(loaded_at)) AS DATE) AS day, unnest(string_split(line, ' ')) AS word
+      FROM corpus_lines)
+WHERE word <> '' GROUP BY day, word
+"""
+
+
+def partition_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Over how many partitions the lines lie as read and once spread over four."""
+    return count_partitions(_lines(spark, tables_dir).select("line"), 4)
+
+
+def topic_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty words that most set each topic's files apart from others of the same language."""
+    files = (read_table(spark, tables_dir, "corpus_files").where("lang IS NOT NULL AND topic IS NOT NULL")
+             .select("path", "lang", "topic").distinct())
+    return T.topic_keywords(word_count_per_file(spark, tables_dir).join(files, "path"))
+
+
+TOPIC_KEYWORDS_SQL = """
+WITH f AS (SELECT DISTINCT path, lang, topic FROM corpus_files WHERE lang IS NOT NULL AND topic IS NOT NULL),
+c AS (SELECT lang, topic, word, count(*) AS a
+      FROM (SELECT lang, topic, unnest(string_split(line, ' ')) AS word FROM corpus_lines JOIN f USING (path))
+      WHERE word <> '' GROUP BY ALL),
+s AS (SELECT *, sum(a) OVER (PARTITION BY lang, word) - a AS b, sum(a) OVER (PARTITION BY lang, topic) AS n1,
+             sum(a) OVER (PARTITION BY lang) AS n FROM c),
+g AS (SELECT lang, topic, word,
+             2 * (a * ln(a / (n1 * (a + b) / n)) + CASE WHEN b = 0 THEN 0 ELSE b * ln(b / ((n - n1) * (a + b) / n)) END)
+             AS score FROM s WHERE a * (n - n1) > b * n1)
+SELECT lang, topic, CAST(row_number() OVER (PARTITION BY lang, topic ORDER BY score DESC, word) AS INT) AS position,
+       word, score FROM g QUALIFY position <= 20
+"""

@@ -1,8 +1,7 @@
 """Readers for the project's tables and text files, and text sinks."""
 
 from tessera.sources.tables import read_table, TABLES
-from tessera.sources.text import scan_text, scan_edge_list, lines_from_text_column
+from tessera.sources.text import scan_text
 from tessera.sources.sinks import sink_text_lines, sink_text_pairs
 
-__all__ = ["read_table", "TABLES", "scan_text", "scan_edge_list", "lines_from_text_column",
-           "sink_text_lines", "sink_text_pairs"]
+__all__ = ["read_table", "TABLES", "scan_text", "sink_text_lines", "sink_text_pairs"]

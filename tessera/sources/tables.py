@@ -16,6 +16,7 @@ TABLES = {
     "matrix_cells": ["matrix", "i", "j", "v", "written_at"],
     "dense_rows": ["matrix", "i", "vals"],
     "vector_entries": ["vector", "idx", "v"],
+    "row_vector_entries": ["vector", "idx", "v"],
     "matrix_catalog": ["matrix", "kind", "n_rows", "n_cols", "note"],
 }
 

@@ -15,11 +15,6 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def lines_from_text_column(df: DataFrame, text_col: str = "text", keep=()) -> DataFrame:
-    """Split a column of multi-line text into one row per line, as a text reader would."""
-    return df.select(*keep, F.explode(F.split(F.col(text_col), "\r\n|\r|\n", -1)).alias("line"))
-
-
 def edges_from_lines(lines: DataFrame, line_col: str = "line", keep=()) -> DataFrame:
     """Edges of edge-list lines: first piece source, second destination, rest ignored.
 
@@ -29,8 +24,3 @@ def edges_from_lines(lines: DataFrame, line_col: str = "line", keep=()) -> DataF
     line = F.col(line_col)
     return lines.where(is_edge(line)).select(*keep, edge_src(line).alias("src"),
                                              edge_dst(line).alias("dst"))
-
-
-def scan_edge_list(spark: SparkSession, path: str) -> DataFrame:
-    """Edges ``src, dst`` of the edge-list text files at ``path``."""
-    return edges_from_lines(scan_text(spark, path))

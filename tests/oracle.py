@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLE_NAMES = ["corpus_lines", "corpus_files", "edge_lines", "matrix_cells", "dense_rows",
-               "vector_entries", "matrix_catalog"]
+               "vector_entries", "row_vector_entries", "matrix_catalog"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,3 +1,5 @@
+import math
+
 from tessera.operators import classify as C
 from tessera.plans import classify as plans
 
@@ -30,3 +32,20 @@ def test_holdout_accuracy_at_scale(spark, sf001):
     topic = plans.topic_classifier_holdout(spark, sf01).first()
     assert lang.n_held_out > 0 and lang.accuracy >= 0.95
     assert topic.n_held_out > 0 and topic.accuracy >= 0.80
+
+
+def test_smoothing_weight_of_unseen_words(spark):
+    # Made-up counts: with little smoothing one unseen word outweighs nine common ones.
+    words = spark.createDataFrame([("d1", "a", 9), ("d1", "b", 1), ("d2", "a", 1), ("d2", "c", 9),
+                                   ("u", "a", 3), ("u", "c", 1)], "doc string, word string, count long")
+    labels = spark.createDataFrame([("d1", "x"), ("d2", "y")], "doc string, topic string")
+
+    def predicted(alpha):
+        model = C.train(words, labels, "topic", alpha)
+        return C.predict(words.where("doc = 'u'"), model, "topic", "pred").first().pred
+
+    def expected(alpha):
+        score = {"x": 3 * math.log(9 + alpha) + math.log(alpha), "y": 3 * math.log(1 + alpha) + math.log(9 + alpha)}
+        return max(score, key=score.get)
+
+    assert [predicted(a) for a in (1.0, 1e-4)] == [expected(a) for a in (1.0, 1e-4)] == ["x", "y"]

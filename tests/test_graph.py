@@ -56,7 +56,7 @@ def test_pagerank_small_graphs(spark, pairs, step1, step11):
 @pytest.mark.parametrize("name", ["EDGE_LIST_PARSE", "ADJACENCY_LISTS", "OUT_DEGREE", "IN_DEGREE",
                                   "COUNT_SOURCES", "DEAD_END_NODES", "REPEATED_EDGES",
                                   "HOST_LINK_GRAPH", "NODE_INDEX", "LINK_MATRIX", "RANK_VOTES_STEP",
-                                  "EDGE_LINE_VALIDATION", "LATE_EDGE_FILES", "REACHABLE_WITHIN_HOPS"])
+                                  "EDGE_LINE_VALIDATION", "LATE_EDGE_FILES", "REACHABLE_WITHIN_HOPS", "TRIANGLE_COUNT"])
 def test_graph_jobs_match_sql(spark, sf001, name):
     job = getattr(plans, name.lower())
     assert_same_rows(job(spark, sf001), sf001, getattr(plans, name + "_SQL"))
@@ -153,9 +153,26 @@ def test_components_against_union_find(spark, sf001):
     assert got == want
 
 
-def test_until_converged_stops(spark):
-    got = G.pagerank_until_converged(edge_df(spark, SAMPLE), tol=1e-6).collect()
-    assert len({r.steps for r in got}) == 1 and 1 <= got[0].steps <= 100
+def test_until_converged_stops_at_the_first_small_change(spark):
+    names, m = _dense(SAMPLE)
+    p = m / m.sum(1)[:, None]
+    rank, steps, change = np.full(3, 1 / 3), 0, 1.0
+    while change > 1e-6:
+        new = rank @ p
+        rank, steps, change = new, steps + 1, np.abs(new - rank).sum()
+    got = {r.node: (r.rank, r.steps) for r in G.pagerank_until_converged(edge_df(spark, SAMPLE), tol=1e-6).collect()}
+    assert set(got) == set(names)
+    for name, want in zip(names, rank):
+        assert abs(got[name][0] - want) < 1e-12 and got[name][1] == steps
+
+
+def test_rank_change_between_two_runs(spark, sf001):
+    rows = plans.pagerank_diff(spark, sf001).collect()
+    after = ranks_of(plans.pagerank_job(spark, sf001))
+    assert {r.node for r in rows if r.rank_after is not None} == after.keys()
+    assert any(r.rank_before is not None for r in rows)
+    for r in rows:
+        assert r.change == (r.rank_after or 0) - (r.rank_before or 0)
 
 
 def test_monte_carlo_close_to_exact(spark, sf0001):

@@ -14,6 +14,10 @@ CASES = [
     (text.document_frequency, text.DOCUMENT_FREQUENCY_SQL), (text.tf_idf, text.TF_IDF_SQL),
     (text.term_document_matrix, text.TERM_DOCUMENT_MATRIX_SQL),
     (text.corpus_file_stats, text.CORPUS_FILE_STATS_SQL), (text.file_similarity, text.FILE_SIMILARITY_SQL),
+    (text.word_count_per_day, text.WORD_COUNT_PER_DAY_SQL), (text.topic_keywords, text.TOPIC_KEYWORDS_SQL),
+    (corpus.corpus_version_diff, corpus.CORPUS_VERSION_DIFF_SQL),
+    (graph.edge_list_dedup_job, graph.EDGE_LIST_DEDUP_SQL), (graph.triangle_count, graph.TRIANGLE_COUNT_SQL),
+    (matrix.matvec_transpose_job, matrix.MATVEC_TRANSPOSE_SQL),
     (corpus.corpus_latest_versions, corpus.CORPUS_LATEST_VERSIONS_SQL),
     (corpus.corpus_line_validation, corpus.CORPUS_LINE_VALIDATION_SQL),
     (graph.edge_list_parse, graph.EDGE_LIST_PARSE_SQL), (graph.adjacency_lists, graph.ADJACENCY_LISTS_SQL),

@@ -72,7 +72,7 @@ def test_count_pair_lines_parse_back(spark, sf001):
 @pytest.mark.parametrize("name", ["FIRST_LINES", "WORD_COUNT_PER_FILE", "WORD_COUNT_PER_COLLECTION",
                                   "TOP_WORDS", "TOP_WORDS_PER_LANGUAGE", "WORD_LENGTH_HISTOGRAM",
                                   "BIGRAM_COUNT", "DOCUMENT_FREQUENCY", "TF_IDF",
-                                  "TERM_DOCUMENT_MATRIX", "CORPUS_FILE_STATS", "WORD_COOCCURRENCE"])
+                                  "TERM_DOCUMENT_MATRIX", "CORPUS_FILE_STATS", "WORD_COOCCURRENCE", "WORD_COUNT_PER_DAY", "TOPIC_KEYWORDS"])
 def test_text_jobs_match_sql(spark, sf001, name):
     job = getattr(plans, name.lower())
     assert_same_rows(job(spark, sf001), sf001, getattr(plans, name + "_SQL"))
@@ -111,3 +111,23 @@ def test_similarity_prefix_filter_small(spark):
                       math.sqrt(sum(v * v for v in vecs[b].values()))) >= t:
                 want.add((a, b))
         assert got == want
+
+
+def test_cooccurrence_over_several_blocks(spark):
+    got = {(r.word_a, r.word_b): r.n_lines for r in T.word_cooccurrence(
+        lines_df(spark, ["e d c b a a", "e d c b a a", "b a", "", "a"]), block=2).collect()}
+    want = {(a, b): 2 for a in "abcde" for b in "abcde" if a < b}
+    assert got == want | {("a", "b"): 3}
+
+
+def test_repeated_lines(spark):
+    # Made-up lines: one in two files, one twice in the same file, blank ones in both.
+    rows = [("f", "x y"), ("f", "x y"), ("g", "x y"), ("f", "twice"), ("f", "twice"), ("f", " "), ("g", " "), ("g", "X y")]
+    got = T.repeated_lines(spark.createDataFrame(rows, "path string, line string")).collect()
+    assert [tuple(r) for r in got] == [("x y", 2, 3)]
+
+
+def test_partition_count(spark, sf0001):
+    row = plans.partition_count(spark, sf0001).first()
+    assert row.n_partitions_after == 4 and row.n_partitions_before >= 1
+    assert row.n_lines == spark.read.parquet(os.path.join(sf0001, "corpus_lines.parquet")).count()
