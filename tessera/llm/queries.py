@@ -53,7 +53,7 @@ def document_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text."""
     model = tokenizer_file("piece_bpe_32k.model")
-    return sentence_pieces.encode_texts(read_table(spark, sf_dir, "documents"), model)
+    return sentence_pieces.encode_texts(read_table(spark, sf_dir, "documents"), model, decode=True)
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:

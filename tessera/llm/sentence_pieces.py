@@ -99,11 +99,16 @@ class Pieces:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
     def decode(self, ids: list[int]) -> str:
-        return self.model.decode(ids)
+        return self.model.decode(ids) if ids else ""
 
 
-def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, ids`` per row of ``docs``; a NULL or empty text has no ids."""
+def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text",
+                 decode: bool = False) -> DataFrame:
+    """``doc_id, ids`` per row of ``docs``; a NULL or empty text has no ids.
+
+    With ``decode`` the ids are decoded again, and ``same_text`` tells whether
+    that gives the text, a NULL one taken as empty.
+    """
     with open(model_path, "rb") as f:
         shared = docs.sparkSession.sparkContext.broadcast({"model": f.read()})
 
@@ -114,12 +119,17 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                ids = pieces.encode(part.column(1).to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.list_(pa.int32()))],
-                                                 ["doc_id", "ids"])
+                texts = part.column(1).to_pylist()
+                ids = pieces.encode(texts)
+                columns = {"doc_id": part.column(0), "ids": pa.array(ids, pa.list_(pa.int32()))}
+                if decode:
+                    columns["same_text"] = pa.array([pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)],
+                                                    pa.bool_())
+                yield pa.RecordBatch.from_pydict(columns)
 
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType),
-                           T.StructField("ids", T.ArrayType(T.IntegerType()))])
+                           T.StructField("ids", T.ArrayType(T.IntegerType())),
+                           *[T.StructField("same_text", T.BooleanType())] * decode])
     return (docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
             .mapInArrow(encode, schema))
 
