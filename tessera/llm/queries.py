@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from tessera.llm import (exact_copies, packing, page_text, perplexity, secrets, sentence_pieces, shared_lines,
-                         simhash, top_scores)
+from tessera.llm import (exact_copies, packing, page_text, perplexity, resampling, secrets, sentence_pieces,
+                         shared_lines, simhash, spelling_variants, token_counts, top_scores)
 from tessera.sources.tables import read_table
 
 
@@ -82,3 +82,18 @@ def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page and its length."""
     return page_text.main_text(read_table(spark, sf_dir, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def word_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words of the documents with the far more frequent word one letter away."""
+    return spelling_variants.document_variants(read_table(spark, sf_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn to resemble the benchmark texts."""
+    return resampling.resample(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of tokens of every document and whether it exceeds 2048."""
+    return token_counts.count_tokens(read_table(spark, sf_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
