@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.edges import edge_pieces, is_edge
-from tessera.operators import graph as G
+from tessera.operators import graph as G, reach
 from tessera.sources.tables import read_table
 from tessera.sources.text import edges_from_lines
 
@@ -324,3 +324,13 @@ def pagerank_diff(spark: SparkSession, tables_dir: str, before: dt.datetime = dt
     lines = read_table(spark, tables_dir, "edge_lines")
     early = lines.where(F.col("arrived_at") < F.lit(before)).select("line")
     return G.rank_change(G.pagerank(edges_from_lines(early)), G.pagerank(edges(spark, tables_dir)))
+
+
+def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of nodes that all reach one another, and the traps that rank cannot leave."""
+    return reach.strongly_connected_components(edges(spark, tables_dir))
+
+
+def bow_tie_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every node's place in the bow tie: the core, what leads there, what it leads to, and the rest."""
+    return reach.bow_tie(edges(spark, tables_dir))

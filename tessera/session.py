@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing and skew-join
 # splitting at run time), UTC timestamps, ANSI arithmetic so overflow raises.
@@ -65,5 +65,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table under the checkpoint root and read back.
+
+    Cuts the lineage like ``DataFrame.checkpoint``, but Spark also learns the true
+    size.  A checkpoint keeps the estimate of its plan, which multiplies with every
+    join of a loop until planning itself takes for ever.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
