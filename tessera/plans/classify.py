@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators import classify as C
 from tessera.operators import text as T
+from tessera.operators.quality import latest_versions
+from tessera.operators.themes import file_words, themes
 from tessera.sources.tables import read_table
 
 
@@ -54,3 +56,8 @@ def topic_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_classifier_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy of the topic model on about a fifth of the labelled files, held out."""
     return _holdout(spark, tables_dir, "topic")
+
+
+def topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Themes of the newest load of every text file, and the mix of themes in each."""
+    return themes(file_words(latest_versions(read_table(spark, tables_dir, "corpus_lines"))))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.edges import edge_pieces, is_edge
-from tessera.operators import graph as G, reach
+from tessera.operators import graph as G, reach, surroundings
 from tessera.sources.tables import read_table
 from tessera.sources.text import edges_from_lines
 
@@ -334,3 +334,13 @@ def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataF
 def bow_tie_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every node's place in the bow tie: the core, what leads there, what it leads to, and the rest."""
     return reach.bow_tie(edges(spark, tables_dir))
+
+
+def near_node_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of nodes within one to ten links of each node."""
+    return surroundings.near_node_counts(edges(spark, tables_dir))
+
+
+def link_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How deep each node lies in the densest part of the link graph."""
+    return surroundings.core_numbers(edges(spark, tables_dir))

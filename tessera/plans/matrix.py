@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators import linalg as L
 from tessera.operators import quality as Q
+from tessera.operators.regression import ridge_weights
 from tessera.sources.tables import read_table
 
 
@@ -388,3 +389,9 @@ def matrix_factorization(spark: SparkSession, tables_dir: str, rank: int = 10, i
     """
     from tessera.operators.factorize import factorize
     return factorize(_matrix(spark, tables_dir, "a"), rank, iterations, reg, seed)
+
+
+def ridge_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One weight per column of a, so that its rows predict the vector u."""
+    u = L.settled_entries(read_table(spark, tables_dir, "row_vector_entries"), "u")
+    return ridge_weights(_matrix(spark, tables_dir, "a"), u)
