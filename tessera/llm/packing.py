@@ -18,11 +18,13 @@ import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, functions as F, types as T
+from tokenizers import Tokenizer
 
 from tessera.llm.common import settled
 
 # How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_TEXT = 1 << 19  # characters; the split pattern gives up on about a million spaces in a row
 
 
 def byte_letters() -> dict[str, int]:
@@ -42,12 +44,22 @@ def byte_bpe(tokenizer_json: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def plain_tokenizer(tokenizer_json: str) -> Tokenizer:
+    """The tokenizer of the file, which neither cuts nor pads a text."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text",
                  capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
     """The token ids of every document, then ``end_id``, cut into pieces of at most ``capacity``.
 
     Returns ``doc_id, piece, start, length, ids_crc32`` and, on request, ``ids``.
-    Only a longer document is cut; all its pieces but the first are full.
+    Only a longer document is cut; all its pieces but the first are full.  Very
+    long texts take a slower encoder, which runs of white space of any length do
+    not stop.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -59,11 +71,16 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         fields.append(T.StructField("ids", T.ArrayType(T.IntegerType())))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_bpe(spec.value)
+        encoder, patient = byte_bpe(spec.value), None
         for batch in batches:
             rows, arrays = [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
-                ids = np.array(encoder.encode(text, allowed_special="all") + [end_id], "<u4")
+                if len(text) < LONG_TEXT:
+                    ids = encoder.encode(text, allowed_special="all")
+                else:
+                    patient = patient or plain_tokenizer(spec.value)
+                    ids = patient.encode(text, add_special_tokens=False).ids
+                ids = np.array([*ids, end_id], "<u4")
                 first = len(ids) % capacity or capacity
                 for piece, start in enumerate([0, *range(first, len(ids), capacity)]):
                     part = ids[start:start + capacity] if piece else ids[:first]

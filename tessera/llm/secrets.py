@@ -278,13 +278,13 @@ def scan_secrets(docs: DataFrame, field: Field | None, id_col: str = "doc_id", t
 
     A NULL text is empty.  Without a field only the known kinds are found.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(field)
+    sent = docs.sparkSession.sparkContext.broadcast(None if field is None else tuple(field))
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[list[dict]] = [[]] * batch.num_rows
-            for i, _, spans in spans_of(batch.column(1), sent.value):
+            for i, _, spans in spans_of(batch.column(1), sent.value and Field(*sent.value)):
                 found[i] = [s._asdict() for s in spans]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["doc_id", "secrets"])
 
@@ -307,13 +307,14 @@ def mask(text: str, spans: list[Span], by: str) -> str:
 
 def mask_secrets(docs: DataFrame, field: Field | None, text_col: str = "text", by: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in its texts replaced; all other columns and texts as they came."""
-    sent = docs.sparkSession.sparkContext.broadcast(field)
+    sent = docs.sparkSession.sparkContext.broadcast(None if field is None else tuple(field))
     place = docs.columns.index(text_col)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(place)
-            found = {i: mask(text, spans, by) for i, text, spans in spans_of(pc.fill_null(texts, ""), sent.value)}
+            found = {i: mask(text, spans, by) for i, text, spans in spans_of(
+                pc.fill_null(texts, ""), sent.value and Field(*sent.value))}
             if found:
                 changed = np.zeros(batch.num_rows, bool)
                 changed[list(found)] = True

@@ -35,6 +35,10 @@ class Pieces:
         self.ids = {self.model.id_to_piece(i): i for i in range(size) if not skipped[i]}
         self.scores = {piece: self.model.get_score(i) for piece, i in self.ids.items()}
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.plain = [self.model.id_to_piece(i).replace(MARK, " ").encode() if not skipped[i] else b""
+                      for i in range(size)]
+        for b, i in enumerate(self.bytes):
+            self.plain[i] = bytes([b])
         self.longest = max(map(len, self.ids), default=1)
         self.apart: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}  # the ids of a word as 32-bit integers
@@ -98,8 +102,9 @@ class Pieces:
         self.encode_words(sorted(set(chain.from_iterable(split)) - self.known.keys()))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32) for words in split]
 
-    def decode(self, ids: list[int]) -> str:
-        return self.model.decode(ids) if ids else ""
+    def decode(self, ids: list[int]) -> bytes:
+        """The UTF-8 text of ``ids``, without the space that stands before every text."""
+        return b"".join(map(self.plain.__getitem__, ids))[1:]
 
 
 def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -123,7 +128,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
                 ids = pieces.encode(texts)
                 columns = {"doc_id": part.column(0), "ids": pa.array(ids, pa.list_(pa.int32()))}
                 if decode:
-                    columns["same_text"] = pa.array([pieces.decode(i.tolist()) == t for i, t in zip(ids, texts)],
+                    columns["same_text"] = pa.array([pieces.decode(i.tolist()) == t.encode() for i, t in zip(ids, texts)],
                                                     pa.bool_())
                 yield pa.RecordBatch.from_pydict(columns)
 
