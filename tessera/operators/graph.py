@@ -1,19 +1,22 @@
 """Link-analysis operators over edges ``src, dst`` (a directed multigraph).
 
-Iterative jobs keep the weighted edge table partitioned by source and
-persisted, join it with the current ranks, sum the votes per destination with
-a partial aggregate before the shuffle, and cut the lineage with
-``checkpoint()`` so a lost executor only recomputes one step.
+Rank jobs read the edges once, keep the merged links on integer ids in memory by
+source, join them with the current ranks, sum the votes per destination with a
+partial aggregate before the shuffle, and store every step's ranks, so a lost
+executor only recomputes one step.  Names are attached at the end.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tessera.functions.edges import host_of
+from tessera.operators.links import anchored, numbered
 from tessera.operators.relational import row_index
-from tessera.session import shuffle_partitions
+from tessera.session import shuffle_partitions, stored
 
 
 # -- shapes -----------------------------------------------------------------
@@ -121,38 +124,56 @@ def rank_step(shares: DataFrame, ranks: DataFrame) -> DataFrame:
     return votes.groupBy("node").agg(F.sum("vote").alias("rank"))
 
 
-def _prepared_shares(edges: DataFrame) -> DataFrame:
-    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return vote_shares(edges).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+class _Ranking:
+    """The links of ``edges`` on ids, ready for many rank steps."""
 
+    def __init__(self, edges: DataFrame):
+        self.ids, links = numbered(edges)
+        degree = links.groupBy("a").agg(F.sum("n").alias("degree"))
+        self.sources = stored(degree, "sources")
+        self.shares = anchored(links.join(self.sources, "a").select("a", "b", (F.col("n") / F.col("degree")).alias(
+            "share")), "a")
 
-def pagerank_trace(edges: DataFrame, steps: int = 11) -> DataFrame:
-    """``step, node, rank`` for step 0 (1/N per source) through ``steps``.
+    def start(self) -> DataFrame:
+        """Every source with rank 1/N."""
+        n = self.sources.count()
+        return self.sources.select(F.col("a").alias("id"), F.lit(1.0 / max(n, 1)).alias("rank"))
 
-    Each step's ranks are checkpointed, so the plan of step k never holds the
-    lineage of earlier steps and a lost executor costs one step.
-    """
-    shares = _prepared_shares(edges)
-    ranks = initial_ranks(edges).checkpoint()
-    frames = [ranks.select(F.lit(0).alias("step"), "node", "rank")]
+    def votes(self, ranks: DataFrame) -> DataFrame:
+        """What every node receives when all ranked sources send their rank along their links."""
+        return (self.shares.join(ranks.select(F.col("id").alias("a"), "rank")).groupBy(F.col("b").alias("id"))
+                .agg(F.sum(F.col("rank") * F.col("share")).alias("rank")))
+
+    def named(self, ranks: DataFrame) -> DataFrame:
+        return ranks.join(self.ids, "id").select("node", *(c for c in ranks.columns if c != "id"))
+
+
+def pagerank_trace(edges: DataFrame, steps: int = 11) -> DataFrame:
+    """``step, node, rank`` for step 0 (1/N per source) through ``steps``."""
+    ranking = _Ranking(edges)
+    ranks = ranking.start()
+    frames = [ranks.select("id", F.lit(0).alias("step"), "rank")]
     for step in range(1, steps + 1):
-        ranks = rank_step(shares, ranks).checkpoint()
-        frames.append(ranks.select(F.lit(step).alias("step"), "node", "rank"))
-    shares.unpersist()
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+        ranks = stored(ranking.votes(ranks), "ranks")
+        frames.append(ranks.select("id", F.lit(step).alias("step"), "rank"))
+    ranking.shares.release()
+    return ranking.named(reduce(DataFrame.unionByName, frames)).select("step", "node", "rank")
 
 
 def pagerank(edges: DataFrame, steps: int = 11) -> DataFrame:
     """Undamped PageRank after ``steps`` updates: ``node, rank``."""
-    shares = _prepared_shares(edges)
-    ranks = initial_ranks(edges).checkpoint()
+    ranking = _Ranking(edges)
+    ranks = ranking.start()
     for _ in range(steps):
-        ranks = rank_step(shares, ranks).checkpoint()
-    shares.unpersist()
-    return ranks
+        ranks = stored(ranking.votes(ranks), "ranks")
+    ranking.shares.release()
+    return ranking.named(ranks)
+
+
+def _change(new: DataFrame, old: DataFrame) -> float:
+    """The sum of all absolute differences of rank; a missing rank is 0."""
+    both = new.unionByName(old.select("id", (-F.col("rank")).alias("rank"))).groupBy("id").agg(F.sum("rank").alias("d"))
+    return both.agg(F.sum(F.abs("d"))).first()[0] or 0.0
 
 
 def pagerank_until_converged(edges: DataFrame, tol: float = 1e-6, max_steps: int = 100) -> DataFrame:
@@ -160,75 +181,55 @@ def pagerank_until_converged(edges: DataFrame, tol: float = 1e-6, max_steps: int
 
     Output: ``node, rank, steps``.
     """
-    shares = _prepared_shares(edges)
-    ranks = initial_ranks(edges).checkpoint()
-    steps = 0
-    while steps < max_steps:
-        new = rank_step(shares, ranks).checkpoint()
-        steps += 1
-        diff = (new.alias("n").join(ranks.alias("o"), "node", "full")
-                .select(F.abs(F.coalesce(F.col("n.rank"), F.lit(0.0))
-                              - F.coalesce(F.col("o.rank"), F.lit(0.0))).alias("d"))
-                .agg(F.sum("d")).first()[0] or 0.0)
-        ranks = new
-        if diff <= tol:
-            break
-    shares.unpersist()
-    return ranks.withColumn("steps", F.lit(steps).cast("int"))
+    ranking = _Ranking(edges)
+    ranks, steps, change = ranking.start(), 0, float("inf")
+    while steps < max_steps and change > tol:
+        before, ranks, steps = ranks, stored(ranking.votes(ranks), "ranks"), steps + 1
+        change = _change(ranks, before)
+    ranking.shares.release()
+    return ranking.named(ranks).withColumn("steps", F.lit(steps).cast("int"))
 
 
 # -- damped and personalised rank ----------------------------------------------
 
 def _damped(edges: DataFrame, damping: float, tol: float, max_iter: int, seed: str | None,
             initial: DataFrame | None = None) -> DataFrame:
-    spark = edges.sparkSession
-    shares = _prepared_shares(edges)
-    sources = edges.select(F.col("src").alias("node")).distinct().withColumn("has_out", F.lit(True))
-    all_nodes = (nodes(edges).join(sources, "node", "left")
-                 .select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
-                 .checkpoint())
+    ranking = _Ranking(edges)
+    sources = ranking.sources.select(F.col("a").alias("id"), F.lit(True).alias("has_out"))
+    home = F.col("node") == F.lit(seed) if seed is not None else F.lit(False)
+    all_nodes = stored(ranking.ids.join(sources, "id", "left").select(
+        "id", "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), home.alias("home")), "nodes")
     n = all_nodes.count()
     if n == 0:
-        shares.unpersist()
-        return spark.createDataFrame([], "node string, rank double")
+        return all_nodes.select("node", F.lit(0.0).alias("rank"))
+    if seed is not None:
+        even = F.when(F.col("home"), 1.0).otherwise(0.0)  # where jumps and the rank of dead ends go
+    else:
+        even = F.lit(1.0 / n)
     if seed is None and initial is not None:
         start = (all_nodes.join(initial.select("node", F.col("rank").alias("r0")), "node", "left")
-                 .select("node", "has_out", F.coalesce("r0", F.lit(1.0 / n)).alias("rank")))
+                 .select("id", "has_out", F.coalesce("r0", F.lit(1.0 / n)).alias("rank")))
         total = start.agg(F.sum("rank")).first()[0]
-        ranks = start.select("node", "has_out", (F.col("rank") / F.lit(total)).alias("rank")).checkpoint()
-        teleport = F.lit((1.0 - damping) / n)
-    elif seed is None:
-        ranks = all_nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-        teleport = F.lit((1.0 - damping) / n)
+        ranks = stored(start.withColumn("rank", F.col("rank") / F.lit(total)), "ranks")
     else:
-        ranks = all_nodes.select("node", "has_out", F.when(F.col("node") == seed, F.lit(1.0))
-                                 .otherwise(F.lit(0.0)).alias("rank")).checkpoint()
-        teleport = F.when(F.col("node") == seed, F.lit(1.0 - damping)).otherwise(F.lit(0.0))
+        ranks = all_nodes.select("id", "has_out", even.alias("rank"))
+    all_nodes = all_nodes.select("id", "has_out", "home")
     check_every = 5
     for it in range(1, max_iter + 1):
-        contrib = rank_step(shares, ranks.select("node", "rank")).withColumnRenamed("rank", "c")
+        received = ranking.votes(ranks).withColumnRenamed("rank", "c")
         # Rank held by dead ends, as a one-row aggregate joined into the plan (no driver round trip).
         dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dead"))
-        if seed is None:
-            spread = F.col("dead") / F.lit(n)
-        else:
-            spread = F.when(F.col("node") == seed, F.col("dead")).otherwise(F.lit(0.0))
-        new = (all_nodes.join(contrib, "node", "left").crossJoin(F.broadcast(dangling))
-               .select("node", "has_out",
-                       (teleport + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + spread)).alias("rank"))
-               .checkpoint())
-        if it % check_every == 0 or it == max_iter:
-            diff = (new.alias("n").join(ranks.alias("o"), "node")
-                    .agg(F.sum(F.abs(F.col("n.rank") - F.col("o.rank")))).first()[0] or 0.0)
-            ranks = new
-            if diff <= tol:
-                break
-        else:
-            ranks = new
+        new = stored(all_nodes.join(received, "id", "left").crossJoin(F.broadcast(dangling)).select(
+            "id", "has_out", (F.lit(1.0 - damping) * even + F.lit(damping) * (
+                F.coalesce("c", F.lit(0.0)) + F.col("dead") * even)).alias("rank")), "ranks")
+        before, ranks = ranks, new
+        if (it % check_every == 0 or it == max_iter) and _change(
+                ranks.select("id", "rank"), before.select("id", "rank")) <= tol:
+            break
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
-    shares.unpersist()
-    out = ranks.select("node", "rank")
+    ranking.shares.release()
+    out = ranking.named(ranks.select("id", "rank"))
     return out.where(F.col("rank") > 0) if seed is not None else out
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from tessera.functions.arrays import dot_product
 from tessera.functions.hashing import md5_uniform
-from tessera.session import shuffle_partitions
+from tessera.session import shuffle_partitions, stored
 
 
 # -- reading cells -------------------------------------------------------------
@@ -102,10 +102,12 @@ def hot_keys(df: DataFrame, key: str) -> list:
     So there are never more than 4 x shuffle partitions of them.
     """
     parts = shuffle_partitions(df.sparkSession)
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).persist()
     total = counts.agg(F.sum("_n")).first()[0] or 0
     threshold = max(total / (4 * parts), 1)
-    return [r[key] for r in counts.where(F.col("_n") > threshold).collect()]
+    hot = [r[key] for r in counts.where(F.col("_n") > threshold).collect()]
+    counts.unpersist()
+    return hot
 
 
 def skew_safe_join(big: DataFrame, other: DataFrame, big_key: str, other_key: str,
@@ -118,13 +120,16 @@ def skew_safe_join(big: DataFrame, other: DataFrame, big_key: str, other_key: st
     ``(key, salt)``; other keys join as usual.  No row is dropped or capped,
     and the result does not depend on which keys are found hot.
     """
-    hot = hot_keys(big, big_key) if hot is None else hot
+    if hot is None:  # the keys are counted and then joined: compute the rows only once
+        big = stored(big, "join-rows")
+        hot = hot_keys(big, big_key)
     if not hot:
         return big.join(other, big[big_key] == other[other_key], how)
     n = salts or shuffle_partitions(big.sparkSession)
     # A NULL key is not hot; it stays with the others, so that an outer join keeps its row.
     is_hot_big = F.coalesce(F.col(big_key).isin(hot), F.lit(False))
     is_hot_other = F.coalesce(F.col(other_key).isin(hot), F.lit(False))
+    other = stored(other, "join-rows")
     big_hot = big.where(is_hot_big).withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(n)))
     other_hot = other.where(is_hot_other).withColumn(

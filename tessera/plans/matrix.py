@@ -307,7 +307,8 @@ def compare_products_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     dense = read_table(spark, tables_dir, "dense_rows").where(F.col("matrix") == "d")
     rows = dense.where(F.col("vals").isNotNull()).select(F.col("i").alias("idx")).distinct()
     cells = L.dense_to_cells(dense).where(F.col("v").isNotNull())
-    sums = L.matvec(cells, _vector(spark, tables_dir, "w"), skew_safe=False)
+    _small_vector_inputs(spark, tables_dir)  # w has one entry for each column of d, so every task can hold a copy
+    sums = L.matvec(cells, F.broadcast(_vector(spark, tables_dir, "w")), skew_safe=False)
     expected = rows.join(sums, "idx", "left").select("idx", F.coalesce("v", F.lit(0).cast("long")).alias("v"))
     return L.compare_products(actual, expected)
 
