@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tessera.functions.text import code_points, pair_line
 from tessera.operators import text as T
 from tessera.operators.relational import partition_count as count_partitions, repartition_rows
+from tessera.operators import wordsets
 from tessera.sources.tables import read_table
 
 
@@ -287,3 +288,8 @@ g AS (SELECT lang, topic, word,
 SELECT lang, topic, CAST(row_number() OVER (PARTITION BY lang, topic ORDER BY score DESC, word) AS INT) AS position,
        word, score FROM g QUALIFY position <= 20
 """
+
+
+def frequent_word_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sets of two or more words that at least one in 200 lines holds."""
+    return wordsets.frequent_word_sets(read_table(spark, tables_dir, "corpus_lines").select("line"))
