@@ -167,7 +167,7 @@ def pagerank(edges: DataFrame, steps: int = 11) -> DataFrame:
     for _ in range(steps):
         ranks = stored(ranking.votes(ranks), "ranks")
     ranking.shares.release()
-    return ranking.named(ranks)
+    return stored(ranking.named(ranks), "ranks")
 
 
 def _change(new: DataFrame, old: DataFrame) -> float:
