@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tessera.operators import linalg as L
 from tessera.operators import quality as Q
+from tessera.operators.directions import main_directions
 from tessera.operators.regression import ridge_weights
 from tessera.sources.tables import read_table
 
@@ -396,3 +397,8 @@ def ridge_regression_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One weight per column of a, so that its rows predict the vector u."""
     u = L.settled_entries(read_table(spark, tables_dir, "row_vector_entries"), "u")
     return ridge_weights(_matrix(spark, tables_dir, "a"), u)
+
+
+def matrix_main_directions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten main directions of a, which describe each of its rows by a few numbers."""
+    return main_directions(_matrix(spark, tables_dir, "a"))
