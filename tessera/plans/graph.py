@@ -9,11 +9,12 @@ compare by exact code points.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tessera.functions.edges import edge_pieces, is_edge
-from tessera.operators import graph as G, reach, surroundings
+from tessera.operators import communities, graph as G, reach, surroundings
 from tessera.sources.tables import read_table
 from tessera.sources.text import edges_from_lines
 
@@ -344,3 +345,10 @@ def near_node_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_core_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How deep each node lies in the densest part of the link graph."""
     return surroundings.core_numbers(edges(spark, tables_dir))
+
+
+def link_communities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities whose nodes link to one another far more than chance would have it; logs their modularity."""
+    found, quality = communities.link_communities(edges(spark, tables_dir))
+    logging.getLogger(__name__).info("modularity of the communities: %.6f", quality)
+    return found
