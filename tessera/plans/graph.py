@@ -263,7 +263,7 @@ SELECT status, count(*) AS n_rows FROM (
 def late_edge_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each edge-list file's crawl day (its YYYY-MM-DD folder) and arrival delay in hours."""
     lines = read_table(spark, tables_dir, "edge_lines").select("path", "arrived_at")
-    crawl = F.to_date(F.regexp_extract("path", r"(^|/)(\d{4}-\d{2}-\d{2})(/|$)", 2), "yyyy-MM-dd")
+    crawl = F.try_to_date(F.regexp_extract("path", r"(^|/)(\d{4}-\d{2}-\d{2})(/|$)", 2), "yyyy-MM-dd")
     first = lines.groupBy("path").agg(F.min("arrived_at").alias("first_arrived"))
     return first.select(
         "path", crawl.alias("crawl_date"), "first_arrived",

@@ -31,3 +31,22 @@ def test_late_edges_arrive_exactly_once_and_other_lines_are_set_aside(spark, tmp
     got = [(r.path, r.src, r.dst) for r in edges.read_ingested_edges(spark, table).collect()]
     assert sorted(got) == [("f1", "a", "b"), ("f80", "a", "b"), ("f90", "a", "b")]
     assert sorted(r.path for r in spark.read.parquet(quarantine).collect()) == ["f1", "f80", "f90"]
+
+
+def test_late_files_lengthen_and_join_crawl_sessions(spark, tmp_path):
+    source, table, checkpoint = (str(tmp_path / n) for n in ("in", "table", "checkpoint"))
+    day = lambda n: dt.date(2026, 1, 1) + dt.timedelta(days=n)
+
+    def arrive(*crawls):
+        rows = [(f"crawl/{day(n)}/part", i, line, moment(n)) for i, (n, line) in enumerate(crawls)]
+        rows.append(("no-date/part", 0, "a b", moment(0)))
+        spark.createDataFrame(rows, edges.EDGE_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        run_available(edges.start_crawl_sessions_stream(spark, source, table, checkpoint))
+        return sorted(((r.src, r.first_date, r.last_date, r.n_edges)
+                       for r in edges.read_crawl_sessions(spark, table).collect()))
+
+    assert arrive((10, "a b"), (10, "a b"), (17, "a c"), (10, "z b"), (10, "alone")) == [
+        ("a", day(10), day(10), 2), ("a", day(17), day(17), 1), ("z", day(10), day(10), 1)]
+    assert arrive((6, "a b"), (13, "a b")) == [  # four days apart stay apart, three do not
+        ("a", day(6), day(6), 1), ("a", day(10), day(13), 3), ("a", day(17), day(17), 1), ("z", day(10), day(10), 1)]
+    assert arrive((15, "a b"), (8, "a b"), (11, "a b")) == [("a", day(6), day(17), 8), ("z", day(10), day(10), 1)]
