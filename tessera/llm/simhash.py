@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from tessera.llm.common import settled, stored
 from tessera.llm.components import components
+from tessera.session import shuffle_partitions
 
 _LANES = np.uint64(0x0101010101010101)
 
@@ -51,8 +52,9 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([majority_bits(shingle_hashes(t, words))
-                               for t in batch.column(1).cast(pa.binary()).to_pylist()], np.uint64)
+            texts = batch.column(1).cast(pa.binary())
+            prints = np.fromiter((majority_bits(shingle_hashes(t.as_py(), words)) for t in texts),
+                                 np.uint64, len(texts))  # one text at a time outside the batch
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))],
                                              ["doc_id", "fingerprint"])
 
@@ -71,7 +73,9 @@ def _ball(bits: int) -> list[int]:
 def near_links(prints: DataFrame, radius: int) -> DataFrame:
     """Links (a, b) that connect all fingerprints reachable in steps of ``radius`` bits or fewer."""
     masks = F.array(*(F.lit(m).cast("long") for m in _ball((radius + 1) // 2)))
-    sent = (prints.select("fingerprint").distinct().select("fingerprint", F.explode(masks).alias("mask"))
+    # Dealt by number, so that merged partitions do not leave the many values to a few tasks.
+    spread = prints.select("fingerprint").distinct().repartition(shuffle_partitions(prints.sparkSession), "fingerprint")
+    sent = (spread.select("fingerprint", F.explode(masks).alias("mask"))
             .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("value"),
                     F.bit_count("mask").alias("flips")))
     nearest = F.min(F.struct("flips", "fingerprint")).over(Window.partitionBy("value"))
