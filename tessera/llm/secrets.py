@@ -1,19 +1,24 @@
 """Secrets in texts: known forms by pattern, others by a conditional random field.
 
 Three patterns find assignments, access keys and long hexadecimal strings.  A
-linear-chain conditional random field tags every token that could hold a secret
-as its beginning, inside or outside, from the token's shape, the words around it
-and what the whole text is like; Viterbi finds the best tags.  Only tokens of
-eight characters or more with a digit can be part of a secret, so the chain
-falls apart into short runs of such tokens, and texts without digits hold none.
-The field learns from what the patterns find in a bounded sample of runs.
+linear-chain conditional random field tags every token of every text as the
+beginning, the inside or the outside of a secret, from the token's shape, the
+words around it and what the whole text is like; Viterbi finds the best tags.
+
+The field learns from a bounded sample of passages of the texts themselves, with
+invented secrets and harmless look-alikes planted in them, so that it also learns
+forms that the patterns miss.
 """
 
 from __future__ import annotations
 
+import bisect
+import random
 import re
+import string
 import zlib
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,9 +46,21 @@ MAYBE_KNOWN = r"(?i:password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA[A-Z0
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGE = "\"'`.,;:!?()[]{}<>"
+QUOTES = EDGE[:3]
+# The form of a token: letters and digits are all alike, marks stay.
+FORM = defaultdict(lambda: "é", {ord(ch): "A" if ch.isupper() else "a" if ch.isalpha() else "0" if ch.isdigit() else ch
+                                 for ch in map(chr, range(128))})
 LABELS = 3  # outside, begin, inside
-FEATURES = 1 << 11
-MAX_RUN = 32  # longest run that training uses
+FEATURES = 1 << 12
+WINDOW = 16  # tokens of a passage to learn from
+SLICE_BYTES = 1 << 23  # texts tagged at once
+KNOWN_FORMS = 100_000  # forms of tokens that a task remembers
+
+# What invented secrets follow in prose and in settings.
+CUES = ["password is", "passphrase is", "passphrase", "credentials are", "login with", "access code", "secret phrase is",
+        "Bearer", "pin is", "unlock it with", "private key"]
+KEYS = ["pwd", "pass", "passphrase", "credential", "auth", "auth_key", "access_code", "private_key", "client_key",
+        "pin_code", "signing_key", "db_pass"]
 
 
 def known_secrets(text: str) -> list[Span]:
@@ -56,57 +73,45 @@ def known_secrets(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s.start, ORDER.index(s.kind)))
 
 
-def shape(token: str) -> str:
-    """Upper, lower, digit and other characters as A, a, 0 and -, repeats reduced to one."""
-    out = []
-    for ch in token[:64]:
-        kind = "0" if ch.isdigit() else "A" if ch.isupper() else "a" if ch.isalpha() else "-"
-        if not out or out[-1] != kind:
-            out.append(kind)
-    return "".join(out)
-
-
-def runs(text: str) -> Iterator[list[tuple[re.Match, str, str]]]:
-    """Stretches of neighbouring tokens that can hold a secret, each token with the words beside it."""
-    run: list[tuple[re.Match, str, str]] = []
-    before, at = "", 0
-    for line in text.splitlines(keepends=True):
-        if any(ch in line for ch in "0123456789"):
-            words = list(WORD.finditer(text, at, at + len(line)))
-            for i, m in enumerate(words):
-                word = m[0]
-                if len(word) >= 8 and not word.isalpha() and any("0" <= ch <= "9" for ch in word):
-                    run.append((m, before, words[i + 1][0] if i + 1 < len(words) else ""))
-                elif run:
-                    yield run
-                    run = []
-                before = word
-            if run:
-                yield run
-                run = []
-            before = ""
-        at += len(line)
-
-
-def token_features(token: str, before: str, after: str, text_kind: str) -> list[int]:
-    """Hashed features of a token, the words beside it and its text."""
-    core = token.strip(EDGE)
-    value = core.rpartition("=")[2].strip(EDGE)
-    digits = sum(ch.isdigit() for ch in value)
-    names = ["bias", "shape:" + shape(core)[:12], f"length:{min(len(value), 64) // 4}",
-             f"digits:{10 * digits // max(1, len(value))}", f"distinct:{len(set(value[:64])) // 3}",
-             f"cases:{value.lower() == value}{value.upper() == value}", "marks:" + "".join(sorted(
-                 {ch for ch in core if not ch.isalnum()}))[:8],
-             f"number:{not any(ch.isalpha() for ch in core)}", "head:" + re.sub("[0-9]", "0", core[:4]),
-             "before:" + before.strip(EDGE)[-16:].lower(), "before-shape:" + shape(before)[:6],
-             "after-shape:" + shape(after)[:6], "text:" + text_kind]
-    return [zlib.crc32(n.encode("utf-8", "surrogatepass")) % FEATURES for n in names]
-
-
-def text_kind(text: str) -> str:
-    """Whether a text looks like prose, settings or code."""
-    marks = text.count("=") + text.count("{") + text.count(";")
-    return "prose" if 200 * marks < len(text) else "settings" if 50 * marks < len(text) else "code"
+def numbered(*names: str) -> list[int]:
+    """The features of these names; the first three are left to the kinds of texts."""
+    return [zlib.crc32(n.encode("utf-8", "surrogatepass")) % (FEATURES - LABELS) + LABELS for n in names]
+
+
+def value_features(form: str, quotes: str) -> list[int]:
+    """Features of a token by the form of its value: ten for itself, and one for the token before it."""
+    n, parts = max(1, len(form)), len(re.findall("A+|a+|0+|[^Aa0]+", form))
+    marks = "".join(sorted(set(re.findall("[!-/:-@_]", form.replace("0", "")))))
+    kinds = "".join(k for k in "Aa0é" if k in form) + "-" * bool(marks)
+    size = min(n, 48) // 4
+    return numbered("bias", f"size:{size}", f"kinds:{kinds}", f"kinds:{kinds}:{size}", f"parts:{min(parts, 12)}",
+                    f"mixed:{8 * parts // n}", f"digits:{5 * form.count('0') // n}", "marks:" + marks, "quotes:" + quotes,
+                    f"mostly-marks:{2 * len(re.findall('[!-/:-@_]', form.replace('0', ''))) > n}", "after:" + kinds)
+
+
+def word_features(word: str, forms: dict[tuple[str, str], list[int]]) -> list[int]:
+    """Hashed features of a token: 2 for the token after it, 1 for the second after it, 1 for the one before, the rest its own.
+
+    ``forms`` keeps the features of values that look alike.
+    """
+    core = word.strip(EDGE)
+    name, _, value = core.rpartition("=" if "=" in core else ":")
+    form = value.strip(EDGE).translate(FORM), f"{word[:1] in QUOTES}{word.rstrip(',;')[-1:] in QUOTES}"
+    if form not in forms:
+        forms[form] = value_features(*form)
+    *own, after = forms[form]
+    cue = core.lower()
+    if not cue.isalpha():
+        cue = re.sub("[^a-z]", "", cue)
+    return [*numbered("before:" + cue, "mark:" + word[-1:] * (not word[-1:].isalnum()), "second:" + cue), after,
+            *own, *numbered("name:" + re.sub("[^a-z]", "", name.lower()))]
+
+
+def text_kinds(texts: pa.Array) -> np.ndarray:
+    """The feature of every text: whether it looks like prose (0), settings (1) or code (2)."""
+    marks = sum(pc.count_substring(texts, mark).to_numpy(zero_copy_only=False) for mark in "={;")
+    size = pc.utf8_length(texts).to_numpy(zero_copy_only=False)
+    return np.where(200 * marks <= size, 0, np.where(50 * marks <= size, 1, 2))
 
 
 class Field(NamedTuple):
@@ -128,50 +133,165 @@ def best_tags(scores: np.ndarray, move: np.ndarray) -> list[int]:
     return tags[::-1]
 
 
-def tagged_secrets(text: str, field: Field) -> list[Span]:
-    """The spans that the field finds, without quotes and punctuation at their edges."""
-    found, kind = [], text_kind(text)
-    for run in runs(text):
-        scores = np.stack([field.emit[token_features(m[0], b, a, kind)].sum(axis=0) for m, b, a in run])
-        tags = best_tags(scores, field.move)
-        i = 0
+def word_scores(words: list[str], emit: np.ndarray, forms: dict) -> np.ndarray:
+    """What each word adds to the scores of the token after it, the second after it, the one before it, and itself."""
+    features = np.array([word_features(w, forms) for w in words], np.int32)
+    return np.stack([emit[features[:, :2]].sum(axis=1), emit[features[:, 2]], emit[features[:, 3]],
+                     emit[features[:, 4:]].sum(axis=1)], axis=1)
+
+
+def tagged_words(texts: pa.Array, field: Field, forms: dict) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Position of each text with secrets, and the first and last word of each.
+
+    Where a token's score for outside leads by more than any neighbours can make
+    up for, the best path is outside there.  So Viterbi runs over the stretches
+    between such tokens only, with the same result.
+    """
+    lists = pc.ascii_split_whitespace(texts)
+    words, text = lists.flatten(), pc.list_parent_indices(lists).to_numpy()
+    real = pc.greater(pc.binary_length(words), 0)
+    words, text = words.filter(real).dictionary_encode(), text[real.to_numpy(zero_copy_only=False)]
+    if not len(text):
+        return
+    distinct = [*words.dictionary.to_pylist(), ""]
+    if len(forms) > KNOWN_FORMS:
+        forms.clear()
+    table = word_scores(distinct, field.emit, forms)
+    none, at = len(distinct) - 1, words.indices.to_numpy()
+    first = np.r_[True, text[1:] != text[:-1]]
+    before = np.where(first, none, np.r_[none, at[:-1]])
+    second = np.where(first, none, np.r_[none, before[:-1]])
+    after = np.where(np.r_[first[1:], True], none, np.r_[at[1:], none])
+    kinds = field.emit[:LABELS]  # the first three features are the kinds of texts
+    scores = table[before, 0] + table[second, 1] + table[after, 2] + table[at, 3] + kinds[text_kinds(texts)[text]]
+    move = field.move
+    most = max(move[a, x] + move[x, b] - move[a, 0] - move[0, b] for a in range(3) for x in (1, 2) for b in range(3))
+    open_words = np.flatnonzero(scores[:, 0] - scores[:, 1:].max(axis=1) <= most)
+    if not len(open_words):
+        return
+    cuts = np.flatnonzero((np.diff(open_words) > 1) | (np.diff(text[open_words]) > 0)) + 1
+    starts, found = np.searchsorted(text, np.arange(len(texts))), {}
+    for run in np.split(open_words, cuts):
+        tags, i = best_tags(scores[run], move), 0
         while i < len(tags):
+            j = i + 1
             if tags[i]:
-                j = i + 1
                 while j < len(tags) and tags[j] == 2:
                     j += 1
-                start, end = run[i][0].start(), run[j - 1][0].end()
-                while start < end and text[start] in EDGE:
-                    start += 1
-                while end > start and text[end - 1] in EDGE:
-                    end -= 1
-                if start < end:
-                    found.append(Span(start, end, "field"))
-                i = j
-            else:
-                i += 1
+                row = int(text[run[0]])
+                found.setdefault(row, []).append((int(run[i] - starts[row]), int(run[j - 1] - starts[row])))
+            i = j
+    yield from found.items()
+
+
+def trimmed(text: str, start: int, end: int) -> Span:
+    """A span of the field without quotes and punctuation at its edges."""
+    while start < end and text[start] in EDGE:
+        start += 1
+    while end > start and text[end - 1] in EDGE:
+        end -= 1
+    return Span(start, end, "field")
+
+
+def tagged_secrets(texts: pa.Array, field: Field, forms: dict) -> dict[int, list[Span]]:
+    """The spans that the field finds, by position of their text."""
+    found: dict[int, list[Span]] = {}
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1):
+        if len(part):
+            for i, places in tagged_words(texts.slice(part[0], len(part)), field, forms):
+                text = texts[int(part[0]) + i].as_py()
+                words = [m.span() for m in WORD.finditer(text)]
+                spans = [trimmed(text, words[a][0], words[b][1]) for a, b in places]
+                found[int(part[0]) + i] = [s for s in spans if s.start < s.end]
     return found
 
 
-def find_secrets(text: str, field: Field | None, known: bool = True) -> list[Span]:
+def together(known: list[Span], tagged: list[Span]) -> list[Span]:
     """All known secrets, and the field's spans that touch none of them."""
-    spans = known_secrets(text) if known else []
-    if field is not None:
-        spans += [s for s in tagged_secrets(text, field)
-                  if not any(s.start < k.end and k.start < s.end for k in spans if k.kind != "field")]
-    return sorted(spans, key=lambda s: (s.start, ORDER.index(s.kind)))
-
-
-def labelled_runs(text: str) -> Iterator[tuple[list[int], list[list[int]]]]:
-    """Labels and features of the runs in a text, labelled by the known secrets."""
-    spans, kind = known_secrets(text), text_kind(text)
-    for run in runs(text):
-        labels, last = [], None
-        for m, _, _ in run[:MAX_RUN]:
-            hit = next((s for s in spans if s.start < m.end() and m.start() < s.end), None)
-            labels.append(0 if hit is None else 2 if hit is last else 1)
-            last = hit
-        yield labels, [token_features(m[0], b, a, kind) for m, b, a in run[:MAX_RUN]]
+    cover, last = [], 0  # known spans merged, so that each tagged one meets its neighbours only
+    for span in known:
+        if cover and span.start < last:
+            last = cover[-1][1] = max(last, span.end)
+        else:
+            cover.append([span.start, span.end])
+            last = span.end
+    starts = [c[0] for c in cover]
+    free = []
+    for span in tagged:
+        i = bisect.bisect_left(starts, span.end)
+        if not i or cover[i - 1][1] <= span.start:
+            free.append(span)
+    return sorted([*known, *free], key=lambda s: (s.start, ORDER.index(s.kind)))
+
+
+def find_secrets(text: str, field: Field | None) -> list[Span]:
+    """All secrets of one text."""
+    tagged = {} if field is None else tagged_secrets(pa.array([text]), field, {})
+    return together(known_secrets(text), tagged.get(0, []))
+
+
+def invented_secret(rng: random.Random, words: list[str]) -> tuple[list[str], list[str]]:
+    """The words before a made-up secret, and its own: random characters, or ``words`` joined to a passphrase."""
+    value = "".join(rng.choices(rng.choice([
+        string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.hexdigits[:16],
+        string.ascii_lowercase + string.digits, string.ascii_letters + string.digits + "!#$%&*-_@"]), k=rng.randint(10, 44)))
+    form = rng.randrange(6)
+    if form < 2 and len(words) > 2:
+        value = rng.choice("-._").join(re.sub(r"\W", "", w).lower() or "x" for w in rng.sample(words, 3))
+    elif form == 2:
+        value = f"{rng.choice(['sk', 'pk', 'key', 'ghx', 'live'])}{rng.choice('-_')}{value}"
+    if rng.random() < 0.4:
+        return rng.choice(CUES).split(), [value + rng.choice(["", "", ".", ","])]
+    key = rng.choice(KEYS)
+    key, quote = (key.upper() if rng.random() < 0.3 else key), rng.choice(["", '"'])
+    return ([], [f"{key}={quote}{value}{quote}"]) if rng.random() < 0.5 else ([f"{quote}{key}{quote}:"], [quote + value + quote])
+
+
+def look_alike(rng: random.Random, words: list[str]) -> list[str]:
+    """Made-up words that resemble a secret but are none."""
+    a, b, c = (rng.choice(words) if words else "x" for _ in range(3))
+    n = rng.randint(1, 10 ** rng.randint(1, 15))
+    return rng.choice([
+        f"20{n % 90 + 10}-0{n % 9 + 1}-1{n % 9}T1{n % 9}:2{n % 9}:00Z", f"+{n % 99} (555) 555-{n % 9000 + 1000}", f"{n}",
+        f"v{n % 9}.{n % 7}.{n % 5}-beta", f"https://{a}.example/{b}-{c}/{n}?id={n}&page=2", f"{a}.{n}@mail.example.com",
+        f"{a}={b}", f"{a}_{b}={n}", f"{a}: {b}", f'"{a}": "{b}"', f"{a}-{b}-{c}", f"{a}_{b}_{c}", f"/{a}/{b}/{c}{n % 99}.txt",
+        f"{rng.choice(CUES)} {a} {b}", f"10.{n % 256}.{n % 251}.{n % 241}", f"{a}({b}[{n % 10}]);", f"{a}{b.title()}{c.title()}",
+    ]).split()
+
+
+def passage(text: str) -> tuple[list[int], list[list[int]]]:
+    """Labels and features of a few neighbouring tokens of ``text``, made-up ones among them.
+
+    What the patterns know is labelled as secret too.  A hash of the text decides
+    where the passage starts and what is planted, so it is always the same.
+    """
+    rng = random.Random(zlib.crc32(text.encode("utf-8", "surrogatepass")))
+    start = rng.randrange(len(text) + 1)
+    if rng.random() < 0.5:  # half of the passages begin near a token that is not plain
+        odd = re.compile("[0-9=_{@]").search(text, start)
+        start = max(0, odd.start() - 40) if odd else start
+    start = next((m.end() for m in WORD.finditer(text, start)), 0) if start else 0
+    words = [m for _, m in zip(range(WINDOW // 2), WORD.finditer(text, start))]
+    spans = known_secrets(text[start:words[-1].end()]) if words else []
+    tokens, last = [], None
+    for m in words:
+        hit = next((s for s in spans if s.start + start < m.end() and m.start() < s.end + start), None)
+        tokens.append((m[0], 0 if hit is None else 2 if hit is last else 1))
+        last = hit
+    plain, at = [m[0] for m in words if m[0].isalpha()], rng.randint(0, len(tokens))
+    if at < len(tokens) and tokens[at][1] == 2:
+        at = len(tokens)
+    if rng.random() < 0.5:
+        before, secret = invented_secret(rng, plain)
+        planted = [*((w, 0) for w in before), *((w, 1 + (i > 0)) for i, w in enumerate(secret))]
+    else:
+        planted = [(w, 0) for w in look_alike(rng, plain)]
+    tokens[at:at] = planted
+    kind = int(text_kinds(pa.array([text]))[0])
+    parts = [word_features(w, {}) for w in ["", "", *(w for w, _ in tokens), ""]]
+    return [label for _, label in tokens], [
+        [*parts[i - 1][:2], parts[i - 2][2], parts[i + 1][3], *parts[i][4:], kind] for i in range(2, len(parts) - 1)]
 
 
 def _logsum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -179,10 +299,9 @@ def _logsum(x: np.ndarray, axis: int) -> np.ndarray:
     return (top + np.log(np.exp(x - top).sum(axis=axis, keepdims=True))).squeeze(axis)
 
 
-def fit_field(examples: list[tuple[list[int], list[list[int]]]], steps: int = 150, decay: float = 1e-3) -> Field:
+def fit_field(examples: list[tuple[list[int], list[list[int]]]], steps: int = 100, decay: float = 1e-3) -> Field:
     """Weights of greatest conditional likelihood, by forward-backward over all runs at once."""
     emit, move = np.zeros((FEATURES, LABELS)), np.zeros((LABELS, LABELS))
-    move[0, 2] = -20.0  # nothing is inside without a beginning
     if not examples:
         return Field(emit - [0.0, 5.0, 5.0], move)
     longest, n = max(len(labels) for labels, _ in examples), len(examples)
@@ -228,63 +347,58 @@ def fit_field(examples: list[tuple[list[int], list[list[int]]]], steps: int = 15
             expected += np.exp(both - total[:, None, None])[used].sum(axis=0)
         expected[:, 0] += chance[there[:, -1], -1].sum(axis=0)
         error = (gold - chance)[there]
-        slope = np.zeros_like(emit)
-        np.add.at(slope, flat.ravel(), np.repeat(error, flat.shape[1], axis=0))
+        slope = np.stack([np.bincount(flat.ravel(), np.repeat(error[:, x], flat.shape[1]), FEATURES)
+                          for x in range(LABELS)], axis=1)
         for weights, gradient, (m, v) in ((emit, slope, moments[0]), (move, edges - expected, moments[1])):
             gradient = gradient / n - decay * weights
             m += 0.1 * (gradient - m)
             v += 0.01 * (gradient ** 2 - v)
             weights += 0.1 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
-        move[0, 2] = -20.0
     return Field(emit, move)
 
 
-def train_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_runs: int = 5000) -> Field:
-    """A field fitted on the ``max_runs`` runs of ``docs`` that come first by hash."""
+def train_field(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_texts: int = 4000) -> Field:
+    """A field fitted on one passage of each of the ``max_texts`` texts of ``docs`` that come first by hash of their id."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [r for text in batch.column(0).to_pylist() for r in labelled_runs(text)]
+            rows = [passage(text) for text in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.list_(pa.int32())),
-                 pa.array([r[1] for r in rows], pa.list_(pa.list_(pa.int32())))], ["labels", "features"])
-
-    found = (docs.where(F.col(text_col).rlike("[0-9]")).select(F.col(text_col).alias("text"))
-             .mapInArrow(read, "labels array<int>, features array<array<int>>"))
-    # Runs with and without a secret in equal parts, so that both are learnt however rare one is.
-    secret = F.exists("labels", lambda x: x > 0)
-    rows = []
-    for part in (found.where(secret), found.where(~secret)):
-        rows += part.orderBy(F.xxhash64("features"), "labels").limit(max_runs // 2).collect()
-    return fit_field([(r.labels, r.features) for r in rows])
-
-
-def _texts_to_read(texts: pa.Array, known: bool) -> np.ndarray:
-    """Positions of the texts that can hold a known secret, or else a digit."""
-    return pc.match_substring_regex(texts, MAYBE_KNOWN if known else "[0-9]").to_numpy(zero_copy_only=False)
-
-
-def spans_of(texts: pa.Array, field: Field | None) -> Iterator[tuple[int, str, list[Span]]]:
-    """The position, text and secrets of the texts that have any."""
-    known, digit = _texts_to_read(texts, True), _texts_to_read(texts, False)
-    for i in np.flatnonzero(known | digit).tolist():
+                [batch.column(0), pa.array([r[0] for r in rows], pa.list_(pa.int32())),
+                 pa.array([r[1] for r in rows], pa.list_(pa.list_(pa.int32())))], ["place", "labels", "features"])
+
+    # Only ids are read to find the last hash that counts.
+    place = F.xxhash64(id_col)
+    last = docs.select(place.alias("place")).orderBy("place").limit(max_texts).agg(F.max("place")).first()[0]
+    rows = (docs.where(place <= F.lit(last)).select(place.alias("place"), F.coalesce(text_col, F.lit("")).alias("text"))
+            .mapInArrow(read, "place long, labels array<int>, features array<array<int>>")
+            .orderBy("place", "labels", "features").limit(max_texts).collect())
+    return fit_field([(r.labels, r.features) for r in rows if r.labels])
+
+
+def spans_of(texts: pa.Array, field: Field | None, forms: dict) -> Iterator[tuple[int, str, list[Span]]]:
+    """The position, text and secrets of the texts that have any; ``forms`` keeps features between calls."""
+    tagged = {} if field is None else tagged_secrets(texts, field, forms)
+    known = set(np.flatnonzero(pc.match_substring_regex(texts, MAYBE_KNOWN).to_numpy(zero_copy_only=False)).tolist())
+    for i in sorted(known | tagged.keys()):
         text = texts[i].as_py()
-        if spans := find_secrets(text, field if digit[i] else None, bool(known[i])):
+        if spans := together(known_secrets(text) if i in known else [], tagged.get(i, [])):
             yield i, text, spans
 
 
 def scan_secrets(docs: DataFrame, field: Field | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, secrets`` per row of ``docs``: an array of start, end and kind in code points.
 
-    A NULL text is empty.  Without a field only the known kinds are found.
+    A NULL text is empty.  Repeated rows are scanned and returned each.  Without a field only the known kinds are found.
     """
     sent = docs.sparkSession.sparkContext.broadcast(None if field is None else tuple(field))
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forms: dict = {}
         for batch in batches:
             found: list[list[dict]] = [[]] * batch.num_rows
-            for i, _, spans in spans_of(batch.column(1), sent.value and Field(*sent.value)):
+            for i, _, spans in spans_of(batch.column(1), sent.value and Field(*sent.value), forms):
                 found[i] = [s._asdict() for s in spans]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], ["doc_id", "secrets"])
 
@@ -311,10 +425,11 @@ def mask_secrets(docs: DataFrame, field: Field | None, text_col: str = "text", b
     place = docs.columns.index(text_col)
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forms: dict = {}
         for batch in batches:
             texts = batch.column(place)
             found = {i: mask(text, spans, by) for i, text, spans in spans_of(
-                pc.fill_null(texts, ""), sent.value and Field(*sent.value))}
+                pc.fill_null(texts, ""), sent.value and Field(*sent.value), forms)}
             if found:
                 changed = np.zeros(batch.num_rows, bool)
                 changed[list(found)] = True
