@@ -1,3 +1,4 @@
+import re
 from fractions import Fraction
 
 import numpy as np
@@ -119,6 +120,15 @@ def test_damped_and_personalized_against_numpy(spark):
         assert abs(v - r[names.index(name)]) < 1e-10
 
 
+TRAPS = [("a", "t"), ("t", "t"), ("a", "b"), ("b", "c"), ("b", "u"), ("u", "u"), ("u", "u")]
+
+
+def test_hits_plan_does_not_grow_with_the_steps(spark, capsys):
+    G.hits(edge_df(spark, TRAPS), 12).explain("cost")
+    sizes = re.findall(r"sizeInBytes=(\S+) (\w+)", capsys.readouterr().out)
+    assert sizes and {unit.rstrip(",)") for _, unit in sizes} <= {"B", "KiB", "MiB", "GiB", "TiB"}
+
+
 def test_hits_against_numpy(spark):
     pairs = SAMPLE + [("m", "z"), ("q", "y"), ("a", "m")]
     names, m = _dense(pairs)
