@@ -192,44 +192,67 @@ def pagerank_until_converged(edges: DataFrame, tol: float = 1e-6, max_steps: int
 
 # -- damped and personalised rank ----------------------------------------------
 
+def _total(parts: list[DataFrame]) -> DataFrame:
+    """The sum of several ``id, rank`` tables; a missing rank is 0."""
+    return reduce(DataFrame.unionByName, parts).groupBy("id").agg(F.sum("rank").alias("rank"))
+
+
 def _damped(edges: DataFrame, damping: float, tol: float, max_iter: int, seed: str | None,
             initial: DataFrame | None = None) -> DataFrame:
-    ranking = _Ranking(edges)
-    sources = ranking.sources.select(F.col("a").alias("id"), F.lit(True).alias("has_out"))
-    home = F.col("node") == F.lit(seed) if seed is not None else F.lit(False)
-    all_nodes = stored(ranking.ids.join(sources, "id", "left").select(
-        "id", "node", F.coalesce("has_out", F.lit(False)).alias("has_out"), home.alias("home")), "nodes")
-    n = all_nodes.count()
+    """Ranks as the sum of what surfers bring who have followed 0, 1, 2... links since their last jump.
+
+    Dead ends send their rank to where jumps lead.  That only makes all jumps
+    larger by one factor, so the sum is taken without it and scaled to 1 in the
+    end.  Links from a node to itself are solved in advance: however often they are
+    followed, they multiply what arrives.  Both would otherwise keep rank going
+    round, and more than a hundred steps would be needed.
+    """
+    ids, links = numbered(edges)
+    n = ids.count()
     if n == 0:
-        return all_nodes.select("node", F.lit(0.0).alias("rank"))
-    if seed is not None:
-        even = F.when(F.col("home"), 1.0).otherwise(0.0)  # where jumps and the rank of dead ends go
-    else:
-        even = F.lit(1.0 / n)
-    if seed is None and initial is not None:
-        start = (all_nodes.join(initial.select("node", F.col("rank").alias("r0")), "node", "left")
-                 .select("id", "has_out", F.coalesce("r0", F.lit(1.0 / n)).alias("rank")))
-        total = start.agg(F.sum("rank")).first()[0]
-        ranks = stored(start.withColumn("rank", F.col("rank") / F.lit(total)), "ranks")
-    else:
-        ranks = all_nodes.select("id", "has_out", even.alias("rank"))
-    all_nodes = all_nodes.select("id", "has_out", "home")
-    check_every = 5
+        return ids.select("node", F.lit(0.0).alias("rank"))
+    loops = F.sum(F.when(F.col("a") == F.col("b"), F.col("n")).otherwise(0))
+    sources = stored(links.groupBy("a").agg(F.sum("n").alias("degree"), loops.alias("loops")).select(
+        "a", "degree", (1 / (1 - F.lit(damping) * F.col("loops") / F.col("degree"))).alias("stay")), "sources")
+    shares = stored(links.join(sources, "a").select(
+        "a", "b", (F.lit(damping) * F.col("n") / F.col("degree")).alias("share")), "shares")
+    stays = sources.select(F.col("a").alias("id"), "stay")
+    onward = anchored(stored(shares.where("a <> b").join(stays, F.col("b") == F.col("id")).select(
+        "a", "b", (F.col("share") * F.col("stay")).alias("share")), "shares"), "a")
+    jumps = (ids.select("id", F.lit(1.0 / n).alias("rank")) if seed is None else
+             ids.where(F.col("node") == F.lit(seed)).select("id", F.lit(1.0).alias("rank")))
+
+    def votes(joined: DataFrame) -> DataFrame:
+        return joined.groupBy(F.col("b").alias("id")).agg(F.sum(F.col("rank") * F.col("share")).alias("rank"))
+
+    def step(ranks: DataFrame) -> DataFrame:
+        """What all nodes hold after one step: jumps and votes."""
+        return _total([jumps, votes(shares.join(ranks.withColumnRenamed("id", "a"), "a"))])
+
+    arriving, parts = jumps, []
+    if initial is not None:  # only what a step changes in the earlier ranks is still to be spread
+        known = stored(ids.join(initial.select("node", "rank"), "node", "left").join(stays, "id", "left").select(
+            "id", F.coalesce("rank", F.lit(1.0 / n)).alias("rank"), F.col("stay").isNotNull().alias("leads_on")), "ranks")
+        total, held = known.agg(F.sum("rank"), F.sum(F.when(F.col("leads_on"), F.col("rank")).otherwise(0.0))).first()
+        known = known.where("leads_on").select("id", (F.col("rank") / F.lit(total - damping * held)).alias("rank"))
+        arriving = _total([step(known), known.select("id", (-F.col("rank")).alias("rank"))])
+        parts = [known]
+    arriving = stored(arriving.join(stays, "id").select("id", (F.col("rank") * F.col("stay")).alias("rank")), "ranks")
+    parts.append(arriving)
     for it in range(1, max_iter + 1):
-        received = ranking.votes(ranks).withColumnRenamed("rank", "c")
-        # Rank held by dead ends, as a one-row aggregate joined into the plan (no driver round trip).
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("dead"))
-        new = stored(all_nodes.join(received, "id", "left").crossJoin(F.broadcast(dangling)).select(
-            "id", "has_out", (F.lit(1.0 - damping) * even + F.lit(damping) * (
-                F.coalesce("c", F.lit(0.0)) + F.col("dead") * even)).alias("rank")), "ranks")
-        before, ranks = ranks, new
-        if (it % check_every == 0 or it == max_iter) and _change(
-                ranks.select("id", "rank"), before.select("id", "rank")) <= tol:
-            break
+        arriving = stored(votes(onward.join(arriving.withColumnRenamed("id", "a"))), "ranks")
+        parts.append(arriving)
+        if it % 5 == 0 or it == max_iter:
+            if (arriving.agg(F.sum(F.abs("rank"))).first()[0] or 0.0) <= tol:
+                break
+            if len(parts) > 20:
+                parts = [stored(_total(parts), "ranks")]
     else:
         raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps")
-    ranking.shares.release()
-    out = ranking.named(ranks.select("id", "rank"))
+    onward.release()
+    ranks = stored(step(_total(parts)), "ranks")
+    total = ranks.agg(F.sum("rank")).first()[0] or 1.0
+    out = ranks.join(ids, "id").select("node", (F.col("rank") / F.lit(total)).alias("rank"))
     return out.where(F.col("rank") > 0) if seed is not None else out
 
 

@@ -123,6 +123,13 @@ def test_damped_and_personalized_against_numpy(spark):
 TRAPS = [("a", "t"), ("t", "t"), ("a", "b"), ("b", "c"), ("b", "u"), ("u", "u"), ("u", "u")]
 
 
+def test_damped_rank_needs_few_steps_with_traps(spark):
+    e = edge_df(spark, TRAPS)
+    whole = ranks_of(G.pagerank_damped(e))
+    few = ranks_of(G.pagerank_damped(e, max_iter=20))
+    assert few == pytest.approx(whole, rel=1e-9) and sum(few.values()) == pytest.approx(1)
+
+
 def test_hits_plan_does_not_grow_with_the_steps(spark, capsys):
     G.hits(edge_df(spark, TRAPS), 12).explain("cost")
     sizes = re.findall(r"sizeInBytes=(\S+) (\w+)", capsys.readouterr().out)
