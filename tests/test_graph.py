@@ -130,6 +130,13 @@ def test_damped_rank_needs_few_steps_with_traps(spark):
     assert few == pytest.approx(whole, rel=1e-9) and sum(few.values()) == pytest.approx(1)
 
 
+def test_personalized_rank_needs_few_steps_with_traps(spark):
+    got = ranks_of(G.personalized_pagerank(edge_df(spark, TRAPS), "b", max_iter=20))
+    # b passes 0.85 of its rank on: half to the dead end c, half to u, which keeps 0.85 of its own.
+    b, c, u = 1.0, 0.425, 0.425 / 0.15
+    assert got == pytest.approx({"b": b / (b + c + u), "c": c / (b + c + u), "u": u / (b + c + u)}, rel=1e-9)
+
+
 def test_hits_plan_does_not_grow_with_the_steps(spark, capsys):
     G.hits(edge_df(spark, TRAPS), 12).explain("cost")
     sizes = re.findall(r"sizeInBytes=(\S+) (\w+)", capsys.readouterr().out)
