@@ -130,6 +130,12 @@ def test_damped_rank_needs_few_steps_with_traps(spark):
     assert few == pytest.approx(whole, rel=1e-9) and sum(few.values()) == pytest.approx(1)
 
 
+def test_damped_rank_from_earlier_ranks_needs_few_steps_with_traps(spark):
+    earlier = G.pagerank_damped(edge_df(spark, TRAPS[:4]), max_iter=20)
+    got = ranks_of(G.pagerank_damped(edge_df(spark, TRAPS), max_iter=20, initial=earlier))
+    assert got == pytest.approx(ranks_of(G.pagerank_damped(edge_df(spark, TRAPS))), rel=1e-9)
+
+
 def test_personalized_rank_needs_few_steps_with_traps(spark):
     got = ranks_of(G.personalized_pagerank(edge_df(spark, TRAPS), "b", max_iter=20))
     # b passes 0.85 of its rank on: half to the dead end c, half to u, which keeps 0.85 of its own.
