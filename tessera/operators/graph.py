@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from tessera.functions.edges import host_of
 from tessera.operators.links import Anchored, anchored, numbered
@@ -397,42 +397,37 @@ def pagerank_monte_carlo(edges: DataFrame, walks_per_node: int = 32, damping: fl
     chosen out-edge (repeats count), or jumps to a uniformly chosen node from
     a dead end.  A node's estimate is its share of all visits.  Surfers are
     rows, so the walk is spread over the cluster; every step's surfers are
-    checkpointed, which also pins their random choices if a task is re-run.
+    stored, which also pins their random choices if a task is re-run.
+
+    Edges are numbered by source, and after them one jump to each node.  A surfer
+    knows the range of numbers it may choose from, so one join on the number moves
+    it, and no popular node gathers rows in one task.
     """
     spark = edges.sparkSession
-    ids = node_index(edges).checkpoint()
+    ids = stored(node_index(edges), "nodes")
     n = ids.count()
     if n == 0:
         return spark.createDataFrame([], "node string, rank_est double")
     src_ids = ids.select(F.col("node").alias("src"), F.col("idx").alias("s"))
-    dst_ids = ids.select(F.col("node").alias("dst"), F.col("idx").alias("d"))
-    numbered = edges.join(src_ids, "src").join(dst_ids, "dst").select("s", "d")
-    slot = Window.partitionBy("s").orderBy("d")
-    out = (numbered.withColumn("k", F.row_number().over(slot) - 1)
-           .persist(StorageLevel.MEMORY_AND_DISK))
-    degree = out.groupBy("s").agg(F.count(F.lit(1)).alias("deg")).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    surfers = spark.range(n * walks_per_node).select(
-        F.col("id").alias("w"), F.pmod(F.col("id"), F.lit(n)).alias("at")).checkpoint()
-    visits = [surfers.groupBy("at").agg(F.count(F.lit(1)).alias("v")).checkpoint()]
-    step = 0
+    dst_ids = ids.select(F.col("node").alias("dst"), F.col("idx").alias("at"))
+    links = stored(row_index(edges.join(src_ids, "src").join(dst_ids, "dst").select("s", "at"), ["s", "at"], "way"), "links")
+    n_links = links.count()
+    choices = links.groupBy(F.col("s").alias("at")).agg(F.min("way").alias("first"), F.count(F.lit(1)).alias("n_ways"))
+    places = stored(ids.select(F.col("idx").alias("at")).join(choices, "at", "left").select(
+        "at", F.coalesce("first", F.lit(n_links)).alias("first"), F.coalesce("n_ways", F.lit(n)).alias("n_ways")), "places")
+    jumps = places.select((F.col("at") + F.lit(n_links)).alias("way"), "at")
+    ways = (links.select("way", "at").unionByName(jumps).join(places, "at")
+            .repartition(shuffle_partitions(spark), "way").persist(StorageLevel.MEMORY_AND_DISK))
+    surfers = stored(places.withColumn("walk", F.explode(F.sequence(F.lit(1), F.lit(walks_per_node)))).drop("walk"), "surfers")
+    visits, step = [surfers.select("at")], 0
     while surfers.limit(1).count() > 0:
         step += 1
-        moving = (surfers.where(F.rand(seed * 7919 + 2 * step) < F.lit(damping))
-                  .join(degree, surfers["at"] == degree["s"], "left")
-                  .select("w", "at", "deg", F.rand(seed * 7919 + 2 * step + 1).alias("u"))
-                  .withColumn("k", F.floor(F.col("u") * F.col("deg")).cast("long")))
-        stepped = moving.join(out, (moving["at"] == out["s"]) & (moving["k"] == out["k"]), "left")
-        surfers = (stepped.select("w", F.coalesce(F.col("d"), F.floor(F.col("u") * F.lit(n)).cast("long"))
-                                  .alias("at"))
-                   .repartition(parts).checkpoint())
-        visits.append(surfers.groupBy("at").agg(F.count(F.lit(1)).alias("v")).checkpoint())
-    out.unpersist()
-    degree.unpersist()
-    all_visits = visits[0]
-    for v in visits[1:]:
-        all_visits = all_visits.unionByName(v)
-    per_node = all_visits.groupBy("at").agg(F.sum("v").alias("v"))
+        way = F.col("first") + F.floor(F.rand(seed * 7919 + 2 * step + 1) * F.col("n_ways"))
+        moving = surfers.where(F.rand(seed * 7919 + 2 * step) < F.lit(damping)).select(way.cast("long").alias("way"))
+        surfers = stored(moving.join(ways, "way").select("at", "first", "n_ways"), "surfers")
+        visits.append(surfers.select("at"))
+    ways.unpersist()
+    per_node = stored(reduce(DataFrame.unionByName, visits).groupBy("at").agg(F.count(F.lit(1)).alias("v")), "visits")
     total = per_node.agg(F.sum("v").alias("total"))
     return (ids.join(per_node, ids["idx"] == per_node["at"], "left").crossJoin(F.broadcast(total))
             .select("node", (F.coalesce("v", F.lit(0)) / F.col("total")).alias("rank_est")))

@@ -143,8 +143,10 @@ def test_personalized_rank_needs_few_steps_with_traps(spark):
     assert got == pytest.approx({"b": b / (b + c + u), "c": c / (b + c + u), "u": u / (b + c + u)}, rel=1e-9)
 
 
-def test_hits_plan_does_not_grow_with_the_steps(spark, capsys):
-    G.hits(edge_df(spark, TRAPS), 12).explain("cost")
+@pytest.mark.parametrize("scores", [lambda e: G.hits(e, 12), lambda e: G.pagerank_monte_carlo(e, 4)],
+                         ids=["hits", "monte_carlo"])
+def test_plan_does_not_grow_with_the_steps(spark, capsys, scores):
+    scores(edge_df(spark, TRAPS)).explain("cost")
     sizes = re.findall(r"sizeInBytes=(\S+) (\w+)", capsys.readouterr().out)
     assert sizes and {unit.rstrip(",)") for _, unit in sizes} <= {"B", "KiB", "MiB", "GiB", "TiB"}
 
