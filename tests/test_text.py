@@ -113,6 +113,24 @@ def test_similarity_prefix_filter_small(spark):
         assert got == want
 
 
+def test_similar_pairs_over_several_tiles(spark, monkeypatch):
+    import numpy as np
+    from tessera.operators import similarity
+    monkeypatch.setattr(similarity, "BLOCK_DOCS", 9)
+    # Made-up word counts: families of documents that differ more and more, with more words than are multiplied densely.
+    rng = np.random.default_rng(5)
+    base = rng.poisson(0.3, (6, 4000))
+    counts = np.array([np.where(rng.random(4000) < i / 20, rng.permutation(b), b) for b in base for i in range(9)])
+    rows = [(f"d{d:02}", f"w{w}", int(counts[d, w])) for d, w in zip(*np.nonzero(counts))]
+    got = {(r.path_a, r.path_b): r.similarity for r in similarity.similar_pairs(
+        spark.createDataFrame(rows, "path string, word string, count long"), 0.8).collect()}
+    norm = np.sqrt((counts ** 2).sum(axis=1))
+    cosine = counts @ counts.T / np.outer(norm, norm)
+    want = {(f"d{a:02}", f"d{b:02}"): cosine[a, b] for a, b in zip(*np.nonzero(np.triu(cosine >= 0.8, 1)))}
+    assert 20 < len(want) < 600 and got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
+
+
 def test_cooccurrence_over_several_blocks(spark):
     got = {(r.word_a, r.word_b): r.n_lines for r in T.word_cooccurrence(
         lines_df(spark, ["e d c b a a", "e d c b a a", "b a", "", "a"]), block=2).collect()}
