@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
+from tessera.operators.links import anchored
 from tessera.plans import graph as plans
 from tessera.sources.text import edges_from_lines
 from tests.oracle import assert_same_rows, rows_of_spark
@@ -218,3 +219,21 @@ def test_monte_carlo_close_to_exact(spark, sf0001):
             assert abs(est[node] - r) <= 0.1 * r
         else:
             assert abs(est[node] - r) <= 10 / n
+
+
+def test_kept_links_are_neither_moved_nor_sorted_by_a_join(spark):
+    even = spark.range(1000).select((F.col("id") % 500).alias("a"), F.col("id").alias("b"))
+    skewed = even.select(F.when(F.col("a") < 250, 1).otherwise(F.col("a")).alias("a"), "b")
+    values = spark.range(500).select(F.col("id").alias("a"), F.lit(1.0).alias("rank"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for rows, spread in ((even, False), (skewed, True)):
+            kept = anchored(rows, "a")
+            joined = kept.join(values)
+            assert bool(kept.hot) == spread and joined.count() == 1000
+            plan = joined._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("ENSURE_REQUIREMENTS") == 1  # only the values travel
+            kept.release()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
