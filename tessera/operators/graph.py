@@ -19,6 +19,9 @@ from tessera.operators.relational import row_index
 from tessera.session import shuffle_partitions, stored
 
 
+MEASURED_EVERY = 4  # steps between two looks at how much ranks still change
+
+
 # -- shapes -----------------------------------------------------------------
 
 def adjacency_lists(edges: DataFrame) -> DataFrame:
@@ -179,15 +182,24 @@ def _change(new: DataFrame, old: DataFrame) -> float:
 def pagerank_until_converged(edges: DataFrame, tol: float = 1e-6, max_steps: int = 100) -> DataFrame:
     """Undamped steps until the L1 change (missing ranks as 0) is at most ``tol``.
 
-    Output: ``node, rank, steps``.
+    Output: ``node, rank, steps``.  No step changes more than the one before it, as
+    links only pass rank on.  So the change is only measured every few steps, and the
+    first small one is then looked for among the steps since.
     """
     ranking = _Ranking(edges)
-    ranks, steps, change = ranking.start(), 0, float("inf")
-    while steps < max_steps and change > tol:
-        before, ranks, steps = ranks, stored(ranking.votes(ranks), "ranks"), steps + 1
-        change = _change(ranks, before)
+    ranks, measured = [ranking.start()], 0
+    while len(ranks) <= max_steps:
+        ranks.append(stored(ranking.votes(ranks[-1]), "ranks"))
+        steps = len(ranks) - 1
+        if steps - measured == MEASURED_EVERY or steps == max_steps:
+            if _change(ranks[steps], ranks[steps - 1]) <= tol:
+                while steps - 1 > measured and _change(ranks[steps - 1], ranks[steps - 2]) <= tol:
+                    steps -= 1
+                ranks = ranks[:steps + 1]
+                break
+            measured = steps
     ranking.shares.release()
-    return ranking.named(ranks).withColumn("steps", F.lit(steps).cast("int"))
+    return ranking.named(ranks[-1]).withColumn("steps", F.lit(len(ranks) - 1).cast("int"))
 
 
 # -- damped and personalised rank ----------------------------------------------

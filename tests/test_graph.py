@@ -237,3 +237,12 @@ def test_kept_links_are_neither_moved_nor_sorted_by_a_join(spark):
             kept.release()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_until_converged_finds_the_first_small_change_between_measurements(spark):
+    changes, ranks = [], [ranks_of(G.pagerank(edge_df(spark, SAMPLE), n)) for n in range(1, 8)]
+    for old, new in zip(ranks, ranks[1:]):
+        changes.append(sum(abs(new.get(n, 0) - old.get(n, 0)) for n in old.keys() | new.keys()))
+    for steps in (5, 6, 7):
+        tol = (changes[steps - 3] + changes[steps - 2]) / 2
+        assert {r.steps for r in G.pagerank_until_converged(edge_df(spark, SAMPLE), tol).collect()} == {steps}
