@@ -376,12 +376,28 @@ def triangle_count(edges: DataFrame) -> DataFrame:
                     F.when(n > 1, found / (n * (n - 1) / 2)).alias("clustering")))
 
 
-def rank_change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """``node, rank_before, rank_after, change`` for the nodes of either ``node, rank`` table."""
-    both = (before.withColumnRenamed("rank", "rank_before")
-            .join(after.withColumnRenamed("rank", "rank_after"), "node", "full"))
-    return both.select("node", "rank_before", "rank_after", (
-        F.coalesce("rank_after", F.lit(0.0)) - F.coalesce("rank_before", F.lit(0.0))).alias("change"))
+def rank_change(edges: DataFrame, early: str, steps: int = 11) -> DataFrame:
+    """``node, rank_before, rank_after, change``: undamped PageRank from the rows where ``early`` holds, and from all.
+
+    Both ranks take their steps together: a link passes on either with its own share.
+    A node that is not ranked from the early rows has no ``rank_before``.
+    """
+    ids, links = numbered(edges, n_early=F.count_if(early))
+    sources = stored(links.groupBy("a").agg(F.sum("n").alias("degree"), F.sum("n_early").alias("early_degree")), "sources")
+    shares = anchored(links.join(sources, "a").select(
+        "a", "b", (F.col("n") / F.col("degree")).alias("share"),
+        F.when(F.col("n_early") > 0, F.col("n_early") / F.col("early_degree")).alias("early_share")), "a")
+    n, n_early = sources.agg(F.count(F.lit(1)), F.count_if(F.col("early_degree") > 0)).first()
+    ranks = sources.select(
+        F.col("a").alias("id"), F.lit(1.0 / max(n, 1)).alias("rank_after"),
+        F.when(F.col("early_degree") > 0, F.lit(1.0 / max(n_early, 1))).alias("rank_before"))
+    for _ in range(steps):
+        ranks = stored(shares.join(ranks.withColumnRenamed("id", "a")).groupBy(F.col("b").alias("id")).agg(
+            F.sum(F.col("rank_after") * F.col("share")).alias("rank_after"),
+            F.sum(F.col("rank_before") * F.col("early_share")).alias("rank_before")), "ranks")
+    shares.release()
+    return ranks.join(ids, "id").select("node", "rank_before", "rank_after", (
+        F.col("rank_after") - F.coalesce("rank_before", F.lit(0.0))).alias("change"))
 
 
 def reachable_within_hops(edges: DataFrame, start: str, max_hops: int = 3) -> DataFrame:

@@ -322,9 +322,8 @@ FROM d LEFT JOIN t USING (a)
 def pagerank_diff(spark: SparkSession, tables_dir: str, before: dt.datetime = dt.datetime(
         2026, 3, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Undamped ranks from the edges that arrived before a time, from all edges, and their change."""
-    lines = read_table(spark, tables_dir, "edge_lines")
-    early = lines.where(F.col("arrived_at") < F.lit(before)).select("line")
-    return G.rank_change(G.pagerank(edges_from_lines(early)), G.pagerank(edges(spark, tables_dir)))
+    lines = read_table(spark, tables_dir, "edge_lines").withColumn("early", F.col("arrived_at") < F.lit(before))
+    return G.rank_change(edges_from_lines(lines, keep=["early"]), "early")
 
 
 def strongly_connected_components(spark: SparkSession, tables_dir: str) -> DataFrame:

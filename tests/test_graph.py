@@ -239,6 +239,16 @@ def test_kept_links_are_neither_moved_nor_sorted_by_a_join(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_rank_change_equals_two_rankings(spark):
+    rows = [("a", "b", True), ("a", "b", False), ("b", "a", True), ("b", "c", False), ("c", "d", True), ("d", "a", False)]
+    edges = spark.createDataFrame(rows, "src string, dst string, early boolean")
+    before, after = ranks_of(G.pagerank(edges.where("early"), 3)), ranks_of(G.pagerank(edges, 3))
+    got = {r.node: r for r in G.rank_change(edges, "early", 3).collect()}
+    assert got.keys() == after.keys() and {n for n in got if got[n].rank_before is not None} == before.keys()
+    for node, row in got.items():
+        assert abs(row.rank_after - after[node]) < 1e-12 and abs((row.rank_before or 0) - before.get(node, 0)) < 1e-12
+
+
 def test_until_converged_finds_the_first_small_change_between_measurements(spark):
     changes, ranks = [], [ranks_of(G.pagerank(edge_df(spark, SAMPLE), n)) for n in range(1, 8)]
     for old, new in zip(ranks, ranks[1:]):
