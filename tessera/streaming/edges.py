@@ -34,12 +34,10 @@ def start_edge_ingest_stream(spark: SparkSession, source: str, table: str, quara
     lines = parquet_stream(spark, source, EDGE_LINES_SCHEMA, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         good = batch.where(is_edge("line")).select(
             "path", "line_no", edge_src("line").alias("src"), edge_dst("line").alias("dst"), "arrived_at")
         append_new(good, batch_id, table, ["path", "line_no"], "arrived_at")
         append_new(batch.where(~is_edge("line")), batch_id, quarantine, ["path", "line_no"], "arrived_at")
-        batch.unpersist()
 
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     return _trigger(writer, available_now).start()

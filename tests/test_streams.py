@@ -50,3 +50,18 @@ def test_late_files_lengthen_and_join_crawl_sessions(spark, tmp_path):
     assert arrive((6, "a b"), (13, "a b")) == [  # four days apart stay apart, three do not
         ("a", day(6), day(6), 1), ("a", day(10), day(13), 3), ("a", day(17), day(17), 1), ("z", day(10), day(10), 1)]
     assert arrive((15, "a b"), (8, "a b"), (11, "a b")) == [("a", day(6), day(17), 8), ("z", day(10), day(10), 1)]
+
+
+def test_a_large_batch_is_not_held_in_memory(spark, tmp_path, monkeypatch):
+    source, table, lines = (str(tmp_path / n) for n in ("in", "table", "lines"))
+
+    def persist(*_):
+        raise AssertionError("a batch was kept in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    spark.createDataFrame([("f", 1, "a b", moment(1))], edges.EDGE_LINES_SCHEMA).write.parquet(source)
+    run_available(edges.start_edge_ingest_stream(spark, source, table, f"{table}-bad", f"{table}-checkpoint"))
+    assert edges.read_ingested_edges(spark, table).count() == 1
+    spark.createDataFrame([("f", 1, "a b", moment(1))], corpus.LINES_SCHEMA).write.parquet(lines)
+    run_available(corpus.start_corpus_ingest_stream(spark, lines, f"{lines}-table", f"{lines}-checkpoint"))
+    assert corpus.read_ingested_lines(spark, f"{lines}-table").count() == 1
