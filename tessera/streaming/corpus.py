@@ -54,9 +54,7 @@ def start_corpus_ingest_stream(spark: SparkSession, source: str, table: str, che
     lines = parquet_stream(spark, source, LINES_SCHEMA, files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         append_new(batch, batch_id, table, ["path", "line_no", "loaded_at"], "loaded_at")
-        batch.unpersist()
 
     return _start(lines, write, checkpoint, available_now, "append")
 
