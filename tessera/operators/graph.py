@@ -90,9 +90,11 @@ def neighbours(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """Distinct ``a, b`` (ids) of different nodes joined by an edge in either direction, both ways round."""
     src = ids.select(F.col("node").alias("src"), F.col("idx").alias("a"))
     dst = ids.select(F.col("node").alias("dst"), F.col("idx").alias("b"))
-    linked = (edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct()
-              .join(src, "src").join(dst, "dst").select("a", "b"))
-    return linked.unionByName(linked.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    apart = edges.where(F.col("src") != F.col("dst"))
+    linked = (apart.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+              .join(src, "src").join(dst, "dst"))
+    back = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    return linked.select(F.inline(F.array(F.struct("a", "b"), back)))
 
 
 # -- undamped rank steps -------------------------------------------------------
@@ -357,17 +359,21 @@ def triangle_count(edges: DataFrame) -> DataFrame:
     Every link points from the node with fewer neighbours to the one with more.
     Each triangle then has one node where two of its links start, and no node has
     more than about the square root of twice the number of links, hubs included.
+    A node's list of such ends, in the same order, goes to each end with what
+    follows it there; whatever that end also points to closes a triangle.
     """
     ids = node_index(edges).checkpoint()
     links = neighbours(edges, ids).checkpoint()
     degree = links.groupBy("a").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     sized = (links.where("a < b").join(degree.withColumnRenamed("n", "na"), "a")
              .join(degree.select(F.col("a").alias("b"), F.col("n").alias("nb")), "b"))
-    low, high = (F.struct(F.col(n).alias("n"), F.col(end).alias("end")) for n, end in (("na", "a"), ("nb", "b")))
-    out = (sized.select(F.when(low < high, F.struct("a", "b")).otherwise(
-        F.struct(F.col("b").alias("a"), F.col("a").alias("b"))).alias("e")).select("e.*").checkpoint())
-    corners = (out.join(out.withColumnRenamed("b", "c"), "a").where("b < c")
-               .join(links.select(F.col("a").alias("b"), F.col("b").alias("c")), ["b", "c"]))
+    one, other = (F.struct(F.col(n).alias("n"), F.col(end).alias("end")) for n, end in (("na", "a"), ("nb", "b")))
+    out = sized.select(F.least(one, other)["end"].alias("a"), F.greatest(one, other).alias("to"))
+    lists = out.groupBy("a").agg(F.array_sort(F.collect_list("to"))["end"].alias("ends")).checkpoint()
+    following = (lists.select("a", "ends", F.posexplode("ends").alias("at", "b"))
+                 .select("a", "b", F.slice("ends", F.col("at") + 2, F.size("ends")).alias("rest")).where(F.size("rest") > 0))
+    corners = (following.join(lists.select(F.col("a").alias("b"), "ends"), "b")
+               .select("a", "b", F.explode(F.array_intersect("rest", "ends")).alias("c")))
     triangles = (corners.select(F.explode(F.array("a", "b", "c")).alias("a")).groupBy("a")
                  .agg(F.count(F.lit(1)).alias("t")))
     found, n = F.coalesce("t", F.lit(0)).cast("long"), F.col("n")

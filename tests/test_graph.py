@@ -1,3 +1,4 @@
+import random
 import re
 from fractions import Fraction
 
@@ -256,3 +257,21 @@ def test_until_converged_finds_the_first_small_change_between_measurements(spark
     for steps in (5, 6, 7):
         tol = (changes[steps - 3] + changes[steps - 2]) / 2
         assert {r.steps for r in G.pagerank_until_converged(edge_df(spark, SAMPLE), tol).collect()} == {steps}
+
+
+def test_triangles_equal_plain_counting(spark):
+    # Made-up links: a dense group, a hub, both directions, repeats, loops, an empty name and missing ends.
+    rng = random.Random(4)
+    links = [(f"n{rng.randrange(30)}", f"n{rng.randrange(30)}") for _ in range(150)] + [("hub", f"n{i}") for i in range(30)]
+    links += [("b", "a"), ("a", "b"), ("a", "b"), ("", "a"), ("b", ""), ("loop", "loop"), (None, "a"), ("a", None)]
+    near = {}
+    for a, b in ((a, b) for a, b in links + [(b, a) for a, b in links] if None not in (a, b) and a != b):
+        near.setdefault(a, set()).add(b)
+    want = {a: (len(near[a]), sum(len(near[a] & near[b]) for b in near[a]) // 2) for a in near}
+    found = G.triangle_count(spark.createDataFrame(links, "src string, dst string"))
+    rows = found.collect()
+    assert len(rows) == len(want) and {r.node: (r.n_neighbours, r.n_triangles) for r in rows} == want
+    assert all(r.clustering == (r.n_triangles / (n * (n - 1) / 2) if n > 1 else None) for r in rows for n in [r.n_neighbours])
+    # Lists of ends meet node by node; a join on two nodes would move a row for every two links of a node.
+    keys = re.findall(r"Join \[([^\]]*)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("," in k for k in keys)
