bow_tie_regions: drop links a search no longer needs

Symptom: Each step of the four searches around the core read all links again, though most led to nodes already found.
Evidence: On 363,563 edge lines (0.01 GB) the job read 12.07 million rows.
Fix: Links to nodes already seen are left out each time the number of such nodes has doubled, and no search enters nodes that an earlier one has placed. The nodes of the core are stored once instead of being found anew for each use.
Effect: at 1 GB of input CPU 1421 -> 1413 s, shuffle 4.74 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 5.68 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6817 -> 6670 s, shuffle 52.84 -> 48.19 GB, spill 0.00 -> 0.00 GB, read 60.76 -> 35.81 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 814 -> 654 MB; with hot keys, at 1 GB of input CPU 1343 -> 1457 s, shuffle 4.74 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 9.41 -> 5.70 GB, longest task 13 -> 25 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -103,15 +103,25 @@ def strongly_connected_components(edges: DataFrame) -> DataFrame:
             .select("node", "component", "n_nodes", F.coalesce("is_trap", F.lit(False)).alias("is_trap")))
 
 
-def reached(links: DataFrame, start: DataFrame) -> DataFrame:
-    """``id`` of all nodes that ``links`` (a to b) lead to from the nodes of ``start`` (id), those included."""
+def reached(links: DataFrame, start: DataFrame, placed: DataFrame) -> DataFrame:
+    """``id`` of the nodes that ``links`` (a to b) lead to from the nodes of ``start`` (id), those included.
+
+    The search does not enter nodes of ``placed`` (id).  Links to nodes it has seen are
+    of no more use; they are left out each time the number of such nodes has doubled.
+    """
     seen = front = stored(start.select("id").distinct(), "reached")
+    n_seen, n_left_out = seen.count(), 0
     while True:
+        known = seen.unionByName(placed)
+        if n_seen >= 2 * n_left_out:
+            links = stored(links.join(known.withColumnRenamed("id", "b"), "b", "left_anti").select("a", "b"), "links")
+            n_left_out = n_seen
         front = stored(links.join(front.withColumnRenamed("id", "a"), "a", "left_semi")
-                       .select(F.col("b").alias("id")).distinct().join(seen, "id", "left_anti"), "reached")
-        if not front.limit(1).count():
+                       .select(F.col("b").alias("id")).distinct().join(known, "id", "left_anti"), "reached")
+        n_new = front.count()
+        if not n_new:
             return seen
-        seen = stored(seen.unionByName(front), "reached")
+        seen, n_seen = stored(seen.unionByName(front), "reached"), n_seen + n_new
 
 
 def bow_tie(edges: DataFrame) -> DataFrame:
@@ -121,15 +131,20 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     from ``in`` to ``out`` past the core; ``tendril`` hangs on one of the two;
     ``apart`` has no part in it.  Of equally large components the one with the
     smallest name is the core.
+
+    No search enters nodes that an earlier one has placed.  A way to a tube or tendril
+    through the core or ``out``, or from it through ``in``, would have placed it, too.
     """
     nodes, links = _strong(edges)
     largest = (nodes.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("first"))
                .orderBy(F.desc("n"), "first").limit(1))
-    core = nodes.join(F.broadcast(largest.select("label")), "label", "left_semi").select("id")
+    core = stored(nodes.join(F.broadcast(largest.select("label")), "label", "left_semi").select("id"), "core")
     back = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    below, above = reached(links, core), reached(back, core)
-    from_in = reached(links, above.join(core, "id", "left_anti"))
-    to_out = reached(back, below.join(core, "id", "left_anti"))
+    above = reached(back, core, core)
+    below = reached(links, core, above)
+    placed = above.unionByName(below)
+    from_in = reached(links, above.join(core, "id", "left_anti"), placed)
+    to_out = reached(back, below.join(core, "id", "left_anti"), placed)
     out = nodes
     for name, part in (("core", core), ("above", above), ("below", below), ("from_in", from_in), ("to_out", to_out)):
         out = out.join(part.withColumn(name, F.lit(True)), "id", "left")

@@ -65,7 +65,12 @@ def test_components_equal_a_plain_search(spark):
     assert {r.node: (r.component, r.n_nodes, r.is_trap) for r in rows} == plain_components(edges)
 
 
-@pytest.mark.parametrize("edges", [SMALL, random_edges(1)], ids=["small", "random"])
+# A core of three with a way in, a way out, a tube past it, tendrils on both sides and a group apart.
+REGIONS = ([("c1", "c2"), ("c2", "c3"), ("c3", "c1"), ("i1", "i2"), ("i2", "c1"), ("c2", "o1"), ("o1", "o2"), ("i1", "t1"), ("t1", "t2"),
+            ("t2", "o1"), ("i2", "d1"), ("d1", "d2"), ("e1", "e2"), ("e2", "o2"), ("x", "y"), ("t1", "d2"), ("c1", "c2"), ("i1", "i1")])
+
+
+@pytest.mark.parametrize("edges", [SMALL, random_edges(1), REGIONS], ids=["small", "random", "regions"])
 def test_regions_equal_a_plain_search(spark, edges):
     rows = reach.bow_tie(spark.createDataFrame(edges, "src string, dst string")).collect()
     assert {r.node: r.region for r in rows} == plain_regions(edges)
@@ -75,3 +80,20 @@ def test_no_edges_give_no_rows(spark):
     none = spark.createDataFrame([], "src string, dst string")
     assert reach.strongly_connected_components(none).collect() == []
     assert reach.bow_tie(none).collect() == []
+
+
+def test_a_search_drops_links_it_has_used(spark, monkeypatch):
+    kept, store = [], reach.stored
+
+    def watched(df, name):
+        out = store(df, name)
+        if name == "links":
+            kept.append(out.count())
+        return out
+
+    monkeypatch.setattr(reach, "stored", watched)
+    links = [(0, i) for i in range(1, 41)] + [(i, i % 40 + 1) for i in range(1, 41)] + [(1, 50), (50, 51), (2, 60), (60, 61)]
+    ids = [spark.createDataFrame([(i,)], "id long") for i in (0, 60)]
+    found = reach.reached(spark.createDataFrame(links, "a long, b long"), *ids)
+    assert {r.id for r in found.collect()} == {*range(41), 50, 51}
+    assert kept == [83, 3]  # first all but the link to the node already placed, then only what leads on
